@@ -191,7 +191,7 @@ def run_ranking(
         graphs = sorted(_graph_id(r, keys) for r in totals) if keys else [()]
     graphs = [tuple(gid) for gid in graphs]
     rule_map = _normalise_rules(rules, graphs)
-    n_edges = sum(int(r["m"]) for r in totals)
+    n_edges = sum(int(r["m"] or 0) for r in totals)
     threshold = policy.threshold(n_edges)
 
     hot = info.where(F.col("out_degree") >= threshold).select(*keys, F.col("node").alias("src"))
@@ -218,7 +218,7 @@ def run_ranking(
     r0 = info.select(*node_key, F.lit(1.0).alias("rank")).checkpoint(eager=True)
     rounds = [r0]
     stats: list[RoundStats] = []
-    counts0 = {_graph_id(r, keys): int(r["n"]) for r in totals}
+    counts0 = {_graph_id(r, keys): int(r["n"] or 0) for r in totals}
     for gid in graphs:
         n0 = counts0.get(gid, 0)
         stats.append(RoundStats(0, gid, None, n0, float(n0) if n0 else None))
