@@ -94,15 +94,23 @@ def _edge_total(degrees: DataFrame) -> DataFrame:
     return degrees.agg(F.sum("out_degree").alias("n"))
 
 
-def backlinks(edges: DataFrame, keys: Keys = (), policy: SkewPolicy = SkewPolicy()) -> DataFrame:
+def backlinks(
+    edges: DataFrame,
+    keys: Keys = (),
+    policy: SkewPolicy = SkewPolicy(),
+    degrees: DataFrame | None = None,
+    threshold: int | None = None,
+) -> DataFrame:
     """For each edge ``u -> s`` into a sink ``s``, the backlink ``s -> u``.
 
     The join of edges with sinks is on ``dst``; a heavily followed sink would put
     all its in-edges on one task, so such sinks are matched by broadcast (see
-    ``followrank.operators.skew``).
+    ``followrank.operators.skew``).  ``degrees`` (from ``node_degrees``) and the
+    hot-key ``threshold`` may be passed in when the caller already has them.
     """
-    deg = node_degrees(edges, keys)
-    threshold = threshold_column(_edge_total(deg), policy)
+    deg = node_degrees(edges, keys) if degrees is None else degrees
+    if threshold is None:
+        threshold = threshold_column(_edge_total(deg), policy)
     hot = hot_keys(deg, [*keys, "node"], "in_degree", threshold)
     sink_nodes = deg.where(F.col("out_degree") == 0).select(*keys, "node")
     into = edges.select(*keys, F.col("dst").alias("node"), F.col("src").alias("follower"))
@@ -110,19 +118,30 @@ def backlinks(edges: DataFrame, keys: Keys = (), policy: SkewPolicy = SkewPolicy
     return matched.select(*keys, F.col("node").alias("src"), F.col("follower").alias("dst"))
 
 
-def add_backlinks(edges: DataFrame, keys: Keys = (), policy: SkewPolicy = SkewPolicy()) -> DataFrame:
+def add_backlinks(
+    edges: DataFrame,
+    keys: Keys = (),
+    policy: SkewPolicy = SkewPolicy(),
+    degrees: DataFrame | None = None,
+    threshold: int | None = None,
+) -> DataFrame:
     """The sink-repaired graph: the edges plus all backlinks (the two are disjoint)."""
-    return edges.select(*keys, "src", "dst").unionByName(backlinks(edges, keys, policy))
+    return edges.select(*keys, "src", "dst").unionByName(backlinks(edges, keys, policy, degrees, threshold))
 
 
-def repaired_out_degrees(edges: DataFrame, keys: Keys = (), backlinks_on: bool = True) -> DataFrame:
+def repaired_out_degrees(
+    edges: DataFrame | None = None,
+    keys: Keys = (),
+    backlinks_on: bool = True,
+    degrees: DataFrame | None = None,
+) -> DataFrame:
     """Out-degree of each node in the graph ranked, from the degrees of ``edges`` alone.
 
     With backlinks, a sink gains one out-edge per follower, so its out-degree in
     the repaired graph is its in-degree; no aggregation over the repaired graph
     is needed.
     """
-    deg = node_degrees(edges, keys)
+    deg = node_degrees(edges, keys) if degrees is None else degrees
     out = F.col("out_degree")
     if backlinks_on:
         out = F.when(out > 0, out).otherwise(F.col("in_degree"))

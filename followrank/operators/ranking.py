@@ -163,6 +163,7 @@ def run_ranking(
     policy: SkewPolicy = SkewPolicy(),
     need_stats: bool = False,
     partitions: int | None = None,
+    out_degrees: DataFrame | None = None,
 ) -> RankRun:
     """Runs the ranking loop on ``repaired`` (distinct ``keys..., src, dst``).
 
@@ -170,6 +171,8 @@ def run_ranking(
     graph, or a mapping from graph id (a tuple of key values) to rules.  The loop
     runs until every rule of every graph has found its result round.  Round
     statistics are computed when some rule has ``tol > 0`` or ``need_stats``.
+    ``out_degrees`` (``keys..., node, out_degree`` of ``repaired``) saves an
+    aggregation over the repaired graph when the caller already has it.
     """
     spark: SparkSession = repaired.sparkSession
     checkpoint_dir(spark)
@@ -179,7 +182,10 @@ def run_ranking(
     g = repaired.select(*keys, "src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     node_key = [*keys, "node"]
 
-    out = g.groupBy(*keys, F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
+    if out_degrees is None:
+        out = g.groupBy(*keys, F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
+    else:
+        out = out_degrees.select(*node_key, "out_degree")
     info = (
         out.select(*node_key, "out_degree", (F.lit(1.0) / F.col("out_degree")).alias("inv_out"))
         .repartition(n_parts, *node_key)

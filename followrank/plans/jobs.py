@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.operators.graph import graph_stats
-from followrank.operators.ranking import RankRun, StopRule, run_ranking
+from followrank.operators.ranking import RankRun, StopRule
 from followrank.operators.reports import comparison_report, rank_listing, write_lines
 from followrank.operators.topk import compare_top_lists, top_ranks
-from followrank.plans.pipeline import edge_lines, ranked_edges, rank, rank_both_modes
+from followrank.plans.pipeline import edge_lines, rank, rank_both_modes, rank_modes
 from followrank.session import read_table, work_dir
 from followrank.settings import RankSettings, SkewPolicy
 from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_list
@@ -172,18 +172,8 @@ def serve_job_requests(requests: DataFrame, edges: DataFrame, policy: SkewPolicy
     rules = {}
     for r in valid:
         rules.setdefault((bool(r["backlinks"]),), set()).add(StopRule(float(r["threshold"]), int(r["max_iter"])))
-    e = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for (flag,) in rules:
-        parts.append(ranked_edges(e, flag, (), policy).select(F.lit(flag).alias("backlinks"), "src", "dst"))
-    g = parts[0]
-    for p in parts[1:]:
-        g = g.unionByName(p)
+    run = rank_modes(edges, {gid[0]: sorted(rs, key=lambda r: (r.tol, r.max_iter)) for gid, rs in rules.items()}, policy=policy)
     graphs = sorted(rules)
-    run = run_ranking(g, {gid: sorted(rs, key=lambda r: (r.tol, r.max_iter)) for gid, rs in rules.items()},
-                      keys=("backlinks",), graphs=graphs, policy=policy)
-    run.release()
-    e.unpersist()
     tops, setting_ids = None, {}
     for gid in graphs:
         for rule in rules[gid]:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from followrank.operators.graph import add_backlinks
+from followrank.operators.graph import add_backlinks, node_degrees, repaired_out_degrees
 from followrank.operators.ranking import RankRun, StopRule, run_ranking
 from followrank.session import read_table
 from followrank.settings import DEFAULT_MAX_ITER, DEFAULT_RESET, DEFAULT_TOL, RankSettings, SkewPolicy
@@ -30,6 +33,36 @@ def ranked_edges(edges: DataFrame, backlinks: bool = True, keys: Sequence[str] =
     return add_backlinks(edges, keys, policy) if backlinks else edges.select(*keys, "src", "dst")
 
 
+@dataclass
+class PreparedGraph:
+    """E persisted once with its per-node degrees, and the hot-key threshold."""
+
+    edges: DataFrame
+    degrees: DataFrame
+    n_edges: int
+    threshold: int
+
+    def repaired(self, backlinks: bool, policy: SkewPolicy) -> DataFrame:
+        if not backlinks:
+            return self.edges
+        return add_backlinks(self.edges, (), policy, self.degrees, self.threshold)
+
+    def out_degrees(self, backlinks: bool) -> DataFrame:
+        return repaired_out_degrees(degrees=self.degrees, backlinks_on=backlinks)
+
+    def release(self) -> None:
+        self.degrees.unpersist()
+        self.edges.unpersist()
+
+
+def prepare(edges: DataFrame, policy: SkewPolicy = SkewPolicy()) -> PreparedGraph:
+    """Persists E and its node degrees (one aggregation) for the ranking set-up."""
+    e = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    deg = node_degrees(e).persist(StorageLevel.MEMORY_AND_DISK)
+    n_edges = int(deg.agg(F.sum("out_degree")).first()[0] or 0)
+    return PreparedGraph(e, deg, n_edges, policy.threshold(n_edges))
+
+
 def rank(
     edges: DataFrame,
     settings: RankSettings = RankSettings(),
@@ -38,16 +71,17 @@ def rank(
     need_stats: bool = False,
 ) -> RankRun:
     """Ranks one graph of distinct edges with ``settings``; returns every round."""
-    e = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    prep = prepare(edges, policy)
     run = run_ranking(
-        ranked_edges(e, settings.backlinks, (), policy),
+        prep.repaired(settings.backlinks, policy),
         StopRule(float(settings.tol), int(settings.max_iter)),
         reset=settings.reset,
         policy=policy,
         need_stats=need_stats,
+        out_degrees=prep.out_degrees(settings.backlinks),
     )
     run.release()
-    e.unpersist()
+    prep.release()
     return run
 
 
@@ -64,26 +98,41 @@ def pagerank(
     return rank(edges, RankSettings(tol=tol, max_iter=max_iter, reset=reset, backlinks=backlinks), policy=policy).ranks()
 
 
-def rank_both_modes(
-    edges: DataFrame, rule: StopRule = DEFAULT_RULE, *, policy: SkewPolicy = SkewPolicy(), need_stats: bool = False
+def rank_modes(
+    edges: DataFrame,
+    rules: dict[bool, list[StopRule]],
+    *,
+    policy: SkewPolicy = SkewPolicy(),
+    need_stats: bool = False,
 ) -> RankRun:
-    """Ranks E with and without backlinks in one loop, as graphs ``(True,)`` and ``(False,)``.
+    """Ranks E with and/or without backlinks in one loop, as graphs ``(True,)`` and ``(False,)``.
 
-    Both graphs share every round's jobs; each keeps its own stop round.
+    The modes share every round's jobs; each rule finds its own stop round.
     """
-    from pyspark.sql import functions as F
-
-    e = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
-    with_bl = ranked_edges(e, True, (), policy).select(F.lit(True).alias("backlinks"), "src", "dst")
-    without = e.select(F.lit(False).alias("backlinks"), "src", "dst")
+    prep = prepare(edges, policy)
+    modes = sorted(rules, reverse=True)
+    g = out = None
+    for flag in modes:
+        gi = prep.repaired(flag, policy).select(F.lit(flag).alias("backlinks"), "src", "dst")
+        oi = prep.out_degrees(flag).select(F.lit(flag).alias("backlinks"), "node", "out_degree")
+        g = gi if g is None else g.unionByName(gi)
+        out = oi if out is None else out.unionByName(oi)
     run = run_ranking(
-        with_bl.unionByName(without),
-        rule,
+        g,
+        {(flag,): list(rules[flag]) for flag in modes},
         keys=("backlinks",),
-        graphs=[(True,), (False,)],
+        graphs=[(flag,) for flag in modes],
         policy=policy,
         need_stats=need_stats,
+        out_degrees=out,
     )
     run.release()
-    e.unpersist()
+    prep.release()
     return run
+
+
+def rank_both_modes(
+    edges: DataFrame, rule: StopRule = DEFAULT_RULE, *, policy: SkewPolicy = SkewPolicy(), need_stats: bool = False
+) -> RankRun:
+    """Ranks E with and without backlinks in one loop, as graphs ``(True,)`` and ``(False,)``."""
+    return rank_modes(edges, {True: [rule], False: [rule]}, policy=policy, need_stats=need_stats)

@@ -103,8 +103,14 @@ def _with_edge(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def valid_edge_rows(lines: DataFrame) -> DataFrame:
-    """``src, dst`` of every valid line, repeats kept; malformed lines are skipped."""
-    return _with_edge(lines).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    """``src, dst`` of every valid line, repeats kept; malformed lines are skipped.
+
+    Invalid lines are dropped by a generator rather than a filter: a filter on
+    the parsed ids would be pushed below the parse and evaluate it twice.
+    """
+    parsed = _with_edge(lines)
+    ok = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    return parsed.select(F.inline(F.when(ok, F.array(F.struct("src", "dst")))))
 
 
 def quarantine_edge_lines(lines: DataFrame) -> DataFrame:
@@ -187,8 +193,7 @@ def ingest_edge_lines(lines: DataFrame, edge_table: str, quarantine_table: str)
     )
     edge_counts = Observation("edge_counts")
     (
-        flagged.where(F.col("valid"))
-        .select("src", "dst")
+        flagged.select(F.inline(F.when(F.col("valid"), F.array(F.struct("src", "dst")))))
         .distinct()
         .observe(edge_counts, F.count(F.lit(1)).alias("distinct_edges"))
         .write.mode("overwrite")
