@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from followrank.operators import approx
 from followrank.operators import graph as g
 from followrank.operators.topk import top_k
 from followrank.plans.pipeline import edge_lines, follow_graph
@@ -122,3 +123,25 @@ def top_followed(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 
 def nodes_without_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.nodes_without_account(follow_graph(spark, tables_dir), read_table(spark, tables_dir, "accounts"))
+
+
+def approx_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct nodes, from one sketch pass over the lines."""
+    return approx.approx_node_count(edge_text.valid_edge_rows(edge_lines(spark, tables_dir)))
+
+
+def approx_graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated node, edge and backlink counts without deduplicating the edges."""
+    return approx.approx_graph_stats(edge_text.valid_edge_rows(edge_lines(spark, tables_dir)))
+
+
+def approx_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_in_degrees(follow_graph(spark, tables_dir))
+
+
+def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_in_degree_quantiles(follow_graph(spark, tables_dir))
+
+
+def approx_top_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_followed(follow_graph(spark, tables_dir))
