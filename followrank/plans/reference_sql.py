@@ -326,6 +326,8 @@ state AS (
 _AS_OF_US = 1773532800 * 1_000_000  # 2026-03-15 00:00:00 UTC in microseconds
 FOLLOW_STATE_UPSERT_SQL = f"WITH {GRAPH_CTES}, {CLEAN_EVENTS_CTE}, {_state_sql()} SELECT src, dst FROM state"
 FOLLOW_GRAPH_AS_OF_SQL = f"WITH {GRAPH_CTES}, {CLEAN_EVENTS_CTE}, {_state_sql(_AS_OF_US)} SELECT src, dst FROM state"
+FOLLOWER_COUNTS_SQL = f"""WITH {GRAPH_CTES}, {CLEAN_EVENTS_CTE}, {_state_sql()}
+SELECT dst AS node, count(*) AS followers FROM state GROUP BY dst"""
 _STATE_SINKS = """
 st_sinks AS (SELECT dst AS node FROM state EXCEPT SELECT src FROM state),
 st_g AS (SELECT src, dst FROM state UNION ALL SELECT dst, src FROM state WHERE dst IN (SELECT node FROM st_sinks))

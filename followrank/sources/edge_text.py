@@ -33,8 +33,8 @@ def _strip_scheme(path: str) -> str:
     return re.sub(_URI_SCHEME, "", path)
 
 
-def read_edge_text(spark: SparkSession, path: str) -> DataFrame:
-    """Reads every text file under ``path`` as edge-list lines.
+def read_edge_text(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """Reads every text file under ``path`` (or just ``files`` under it) as edge-list lines.
 
     Returns ``line_id, file_name, line_no, value``: ``file_name`` is relative to
     ``path``, ``line_no`` counts from 1 within its file and ``line_id`` numbers all
@@ -47,7 +47,7 @@ def read_edge_text(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .text(path)
+        .text(list(files) if files else path)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("_path"),
