@@ -196,3 +196,11 @@ def rank_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         for flag, name in MODES:
             merge_run_ranks(spark, table, name, run.ranks((flag,)))
     return spark.read.parquet(table).select("run", "node", "rank")
+
+
+def monte_carlo_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Walk-based estimates of the ranks of the repaired graph, without iterating to convergence."""
+    from followrank.operators.walks import monte_carlo_ranks as walk_ranks
+    from followrank.plans.pipeline import ranked_edges
+
+    return walk_ranks(ranked_edges(follow_graph(spark, tables_dir), True))
