@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followrank.plans.pipeline import follow_graph, rank
 from followrank.session import read_table, work_dir
+from followrank.streaming.activity import HourlyActivityStore, run_activity_stream
 from followrank.streaming.follow_state import FollowStateStore, follow_event_stream, run_follow_stream
 
 
@@ -38,3 +39,13 @@ def stream_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranks published after the last batch of the event stream."""
     return _stream(spark, tables_dir, "rank-refresh", ranks=True).latest_ranks()
+
+
+def hourly_follow_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follows and unfollows per hour, kept from the event stream; late events go to a side table."""
+    root = work_dir(spark, "hourly-activity")
+    store = HourlyActivityStore(spark, f"{root}/tables")
+    schema = read_table(spark, tables_dir, "follow_events").schema
+    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/follow_events*.parquet", schema)
+    run_activity_stream(events, store, f"{root}/checkpoint").awaitTermination()
+    return store.activity()

@@ -71,3 +71,22 @@ def test_edge_ingest_stream_appends_only_new_edges(spark, tmp_path):
     assert rows == [(1, 2), (2, 3), (3, 1), (4, 1)]
     q = store.quarantine().collect()
     assert sorted((r.file_name, r.line_no) for r in q) == [("a/part-0.txt", 3), ("b.txt", 3)]
+
+
+def test_hourly_activity_stream_matches_batch_across_batches(spark, tmp_path):
+    from followrank.operators.follow_events import hourly_activity, late_events
+    from followrank.streaming.activity import HourlyActivityStore, run_activity_stream
+
+    incoming = str(tmp_path / "in")
+    for i in range(3):
+        write_events(spark, incoming, i)
+    # A redelivery of event 1 in a later file, and an event over two hours late.
+    extra = [(1, 1, 2, "unfollow", t(2), t(2), "web"), (9, 4, 5, "follow", t(11), t(11, 5), "ios")]
+    spark.createDataFrame(extra, SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch-3")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    store = HourlyActivityStore(spark, str(tmp_path / "tables"))
+    run_activity_stream(follow_event_stream(spark, f"{incoming}/*", schema, 1), store, str(tmp_path / "ck")).awaitTermination()
+    all_events = spark.createDataFrame([(*r, "web") for f in FILES for r in f] + extra, SCHEMA)
+    clean = clean_follow_events(all_events)
+    assert sorted(tuple(r) for r in store.activity().collect()) == sorted(tuple(r) for r in hourly_activity(clean).collect())
+    assert sorted(r.event_id for r in store.late().collect()) == sorted(r.event_id for r in late_events(clean).collect()) == [4, 9]
