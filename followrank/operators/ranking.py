@@ -24,9 +24,12 @@ Execution plan per round, for a graph of any size:
   the hot sources' ranks, whose size the policy bounds.
 * Contributions are summed per target with map-side partial aggregation, so a
   heavily followed node costs one partial row per task.
-* The new ranks are checkpointed to the session's shared checkpoint folder,
-  which cuts the lineage (the plan does not grow with rounds) and survives
-  executor loss.  One row of statistics per graph then reaches the driver.
+* When the stop rule needs it, the same job joins the new ranks with the
+  previous round (full outer, both keyed by node) to get each node's change.
+  The round is checkpointed to the session's shared checkpoint folder, which
+  cuts the lineage (the plan does not grow with rounds) and survives executor
+  loss.  A scan of the stored round then sends one row of statistics per graph
+  to the driver.
 
 Several graphs can be ranked in one loop: ``keys`` names the columns that tell
 them apart, and each graph keeps its own stop rules.
@@ -243,13 +246,19 @@ def run_ranking(
         if keys and len(active) < len(graphs):
             prev = prev.where(_member(keys, active))
         new = rank_step(prev, info, cold_edges, hot_edges, hot if n_hot else None, keys, reset)
-        new = new.checkpoint(eager=True)
-        rounds.append(new)
         deltas: dict[GraphId, RoundStats] = {}
         if wants_stats:
-            for row in _round_stats(new, prev, keys).collect():
+            # The change per node is computed in the same job as the round, by a
+            # full outer join of two node-keyed tables; the statistics then only
+            # scan the stored round.
+            stored = rank_deltas(new, prev, keys).withColumnRenamed("_new", "rank").checkpoint(eager=True)
+            for row in _stored_stats(stored, keys).collect():
                 gid = _graph_id(row, keys)
                 deltas[gid] = RoundStats(i, gid, row["max_delta"], int(row["n_ranked"]), row["rank_sum"])
+            new = stored.where(F.col("rank").isNotNull()).select(*node_key, "rank")
+        else:
+            new = new.checkpoint(eager=True)
+        rounds.append(new)
         for gid in active:
             s = deltas.get(gid)
             if wants_stats:
@@ -329,6 +338,14 @@ def rank_deltas(new: DataFrame, old: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
+def _stored_stats(stored: DataFrame, keys: Keys) -> DataFrame:
+    return stored.groupBy(*keys).agg(
+        F.max("delta").alias("max_delta"),
+        F.count("rank").alias("n_ranked"),
+        F.sum("rank").alias("rank_sum"),
+    )
+
+
 def _round_stats(new: DataFrame, old: DataFrame, keys: Keys) -> DataFrame:
     d = rank_deltas(new, old, keys)
     return d.groupBy(*keys).agg(
