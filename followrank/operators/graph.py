@@ -94,6 +94,17 @@ def _edge_total(degrees: DataFrame) -> DataFrame:
     return degrees.agg(F.sum("out_degree").alias("n"))
 
 
+def stored_degrees(edges: DataFrame, keys: Keys = (), policy: SkewPolicy = SkewPolicy()) -> tuple[DataFrame, int]:
+    """``node_degrees`` computed once and checkpointed, with the hot-key threshold.
+
+    The degree table is node-sized; storing it keeps a plan that uses it for
+    sinks, hot keys and out-degrees from aggregating the edges once per use.
+    """
+    deg = node_degrees(edges, keys).checkpoint(eager=True)
+    n_edges = int(deg.agg(F.sum("out_degree")).first()[0] or 0)
+    return deg, policy.threshold(n_edges)
+
+
 def backlinks(
     edges: DataFrame,
     keys: Keys = (),
@@ -108,7 +119,9 @@ def backlinks(
     ``followrank.operators.skew``).  ``degrees`` (from ``node_degrees``) and the
     hot-key ``threshold`` may be passed in when the caller already has them.
     """
-    deg = node_degrees(edges, keys) if degrees is None else degrees
+    if degrees is None:
+        degrees, threshold = stored_degrees(edges, keys, policy)
+    deg = degrees
     if threshold is None:
         threshold = threshold_column(_edge_total(deg), policy)
     hot = hot_keys(deg, [*keys, "node"], "in_degree", threshold)
@@ -154,6 +167,7 @@ def join_on_source(
     out: DataFrame,
     keys: Keys = (),
     policy: SkewPolicy = SkewPolicy(),
+    threshold: int | None = None,
 ) -> DataFrame:
     """Attaches the columns of ``per_source`` (keyed by ``src``) to every edge from that source.
 
@@ -161,18 +175,20 @@ def join_on_source(
     the policy's threshold are matched by broadcast, so a node that links to a
     large share of the graph does not land on one task.
     """
-    total = out.agg(F.sum("out_degree").alias("n"))
-    hot = hot_keys(out, [*keys, "node"], "out_degree", threshold_column(total, policy))
+    if threshold is None:
+        threshold = threshold_column(out.agg(F.sum("out_degree").alias("n")), policy)
+    hot = hot_keys(out, [*keys, "node"], "out_degree", threshold)
     hot_src = hot.withColumnRenamed("node", "src")
     return split_semi_join(graph_edges, per_source, [*keys, "src"], hot_src, how="inner")
 
 
 def transition_weights(edges: DataFrame, keys: Keys = (), policy: SkewPolicy = SkewPolicy()) -> DataFrame:
     """Each edge of the repaired graph with ``weight = 1 / out_degree(src)``."""
-    out = repaired_out_degrees(edges, keys, True)
+    deg, threshold = stored_degrees(edges, keys, policy)
+    out = repaired_out_degrees(keys=keys, backlinks_on=True, degrees=deg)
     weights = out.select(*keys, F.col("node").alias("src"), (F.lit(1.0) / F.col("out_degree")).alias("weight"))
-    g = add_backlinks(edges, keys, policy)
-    return join_on_source(g, weights, out, keys, policy).select(*keys, "src", "dst", "weight")
+    g = add_backlinks(edges, keys, policy, deg, threshold)
+    return join_on_source(g, weights, out, keys, policy, threshold).select(*keys, "src", "dst", "weight")
 
 
 def graph_stats(edges: DataFrame) -> DataFrame:
