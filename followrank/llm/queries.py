@@ -9,7 +9,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followrank.llm import bpe, language, perspectives, recipes, secret_scan, toxicity, winnowing, wrappers
+from followrank.llm import (
+    bpe, language, ngram_join, perspectives, recipes, repeated_passages, secret_scan, toxicity, winnowing, wrappers,
+)
 from followrank.session import read_table
 
 
@@ -97,3 +99,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation from the view of each of its participants."""
     return perspectives.rotate_perspectives(read_table(spark, tables, "conversations"))
+
+
+def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the group of near copies that it belongs to."""
+    return ngram_join.near_copies(read_table(spark, tables, "documents"))
+
+
+def document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words and more that documents share."""
+    return repeated_passages.repeated_passages(read_table(spark, tables, "documents"))
