@@ -9,8 +9,8 @@ share ``m + 1`` shingles of it, and its frequent shingles are dealt into ``m`` c
 one of which then holds two of those shared.  Pairs within a class are indexed.
 
 Documents with the same set are one entry of the index.  Only the links that
-components need are verified on the texts: first each entry of a list against the
-list's first, then whatever pairs of entries are still in different components.
+components need are verified on the texts: first each entry against the most
+central one that it meets, then whatever pairs are still in different components.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ NUMERATOR, DENOMINATOR = 4, 5
 #: A shingle is frequent if about one in so many documents holds it, and at least so many do.
 #: Hence there are at most ``FREQUENT_SHARE`` times the mean size of a set of them.
 FREQUENT_SHARE, FREQUENT_LEAST = 2_000, 100
+#: Longs of a set's parities: bit ``i`` tells whether an odd number of its shingles fall on it.
+#: Sets whose parities differ in ``d`` bits differ in ``d`` shingles at least.
+PARITY_LONGS = 16
 #: Counters that a task keeps while it looks for frequent shingles.
 COUNTERS = 1 << 20
 
@@ -112,15 +115,20 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarra
     return rare, np.concatenate(pairs) if pairs else shingles[:0], used
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * PARITY_LONGS
+    return np.packbits((np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(bool)).view(np.int64)
+
+
 def index_documents(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, entry, n, slack, rare, combined`` per row; a task lists the index entries of equal sets once."""
+    """``doc_id, entry, n, slack, parity, rare, combined`` per row; a task lists the index entries of equal sets once."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for rows in W.slices(batch, "text"):
-                entry, n, slack, lists = [], [], [], ([], [])
+                entry, n, slack, parity, lists = [], [], [], [], ([], [])
                 for own in shingle_sets(rows):
                     key = int(W.mix(own ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64).astype(np.int64)) if len(own) else 0
                     found = (own[:0], own[:0], 0)
@@ -130,41 +138,76 @@ def index_documents(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
                     entry.append(key)
                     n.append(len(own))
                     slack.append(found[2])
+                    parity.append(parities(own) if len(found[0]) + len(found[1]) else own[:0].view(np.int64))
                     for held, values in zip(lists, found):
                         held.append(values)
                 columns = [
-                    W.lists(np.append(0, np.cumsum([len(x) for x in held])), np.concatenate(held).view(np.int64)) for held in lists
+                    W.lists(np.append(0, np.cumsum([len(x) for x in held])), np.concatenate(held).view(np.int64))
+                    for held in (parity, *lists)
                 ]
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id"), "entry": pa.array(entry, pa.int64()), "n": pa.array(n, pa.int64()),
-                    "slack": pa.array(slack, pa.int64()), "rare": columns[0], "combined": columns[1],
+                    "slack": pa.array(slack, pa.int64()), "parity": columns[0], "rare": columns[1], "combined": columns[2],
                 })
 
-    return documents.mapInArrow(scan, "doc_id long, entry long, n long, slack long, rare array<long>, combined array<long>")
+    return documents.mapInArrow(scan, "doc_id long, entry long, n long, slack long, parity array<long>, rare array<long>, combined array<long>")
 
 
 def index_lists(indexed: DataFrame) -> DataFrame:
-    """``token, entry, n, slack, head`` for the tokens that several entries share; ``head`` is the first of them."""
-    member = F.struct("entry", "n", "slack")
+    """``token, entry, n, slack, parity, alone`` for the tokens that several entries share.
+
+    ``alone`` counts the shingles that an entry shares with no other, as far as its
+    prefix shows them.  Entries with so many of them that no set can be similar are left out.
+    """
 
     def rows(column: str) -> DataFrame:
-        return indexed.select("entry", "n", "slack", F.explode(column).alias("token"))
+        return indexed.select("entry", "n", "slack", F.size("rare").alias("n_rare"), F.explode(column).alias("token"))
 
     by_token = Window.partitionBy("token")
     rare = rows("rare").select("*", F.min("entry").over(by_token).alias("low"), F.max("entry").over(by_token).alias("high"))
     combined = with_group_facts(
         rows("combined"), ["token"], "entry", {"a": F.min("entry"), "b": F.max("entry")}, {"low": F.min("a"), "high": F.max("b")}
     )
-    return rare.unionByName(combined.select(rare.columns)).where("low != high").select("token", "entry", "n", "slack", F.col("low").alias("head")).distinct()
+    shared = rare.withColumn("single", F.lit(1)).unionByName(combined.withColumn("single", F.lit(0))).where("low != high")
+    shared = stored(shared.drop("low", "high").distinct(), "shared")
+    alone = shared.groupBy("entry").agg((F.max("n_rare") - F.sum("single")).alias("alone"))
+    parity = indexed.where(F.size("parity") > 0).groupBy("entry").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
+    near = parity.join(alone, "entry").where(F.col("alone") <= F.col("n") - F.ceil(F.col("n") * NUMERATOR / DENOMINATOR))
+    return shared.select("entry", "token", "slack").join(near, "entry")
 
 
-def possible(shared: Column) -> Column:
-    """Whether sets ``a`` and ``b`` can be similar that have ``shared`` index entries in common."""
+def alike() -> Column:
+    """Whether sets ``a`` and ``b`` can be similar by their sizes, the shingles that no other has, and their parities."""
+    common = F.least(F.col("na") - F.col("alone_a"), F.col("nb") - F.col("alone_b"))
+    every = F.greatest(F.col("na") + F.col("alone_b"), F.col("nb") + F.col("alone_a"), F.col("na") + F.col("nb") - common)
+    apart = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_LONGS))
+    most = (F.col("na") + F.col("nb")) * (DENOMINATOR - NUMERATOR)
+    return (every * NUMERATOR <= common * DENOMINATOR) & (apart * (DENOMINATOR + NUMERATOR) <= most)
+
+
+def enough(shared: Column) -> Column:
+    """Whether ``shared`` common index entries leave room for all the shingles that similar sets share."""
     a, b = F.col("na"), F.col("nb")
     rest = F.ceil(F.greatest(a, b) * NUMERATOR / DENOMINATOR) - 1  # shingles behind the prefix
-    needed = F.ceil((a + b) * NUMERATOR / (NUMERATOR + DENOMINATOR))
-    close = F.greatest(a, b) * NUMERATOR <= F.least(a, b) * DENOMINATOR
-    return close & (shared + F.greatest("slack_a", "slack_b") + rest >= needed)
+    return shared + F.greatest("slack_a", "slack_b") + rest >= F.ceil((a + b) * NUMERATOR / (NUMERATOR + DENOMINATOR))
+
+
+def side(name: str) -> list[Column]:
+    return [F.col(c).alias(to) for c, to in (("entry", name), ("n", f"n{name}"), ("slack", f"slack_{name}"), ("alone", f"alone_{name}"), ("parity", f"parity_{name}"))]
+
+
+def central_pairs(lists: DataFrame) -> DataFrame:
+    """For each entry one pair with the most central entry that it can be similar to.
+
+    The most central entry of a list has the fewest shingles of its own.  In a
+    group of edited copies that is the original, or the copy nearest to it.
+    """
+    rank = F.col("alone") * (1 << 32) + F.pmod("entry", F.lit(1 << 32))
+    heads = lists.groupBy("token").agg(F.min_by("entry", rank).alias("b"))
+    entries = lists.groupBy("entry").agg(*(F.max(c).alias(c) for c in ("n", "slack", "alone")), F.first("parity").alias("parity"))
+    met = lists.join(heads, "token").where("entry != b").groupBy(F.col("entry").alias("a"), "b").agg(F.count(F.lit(1)).alias("shared"))
+    sized = met.join(entries.select(*side("a")), "a").join(entries.select(*side("b"), rank.alias("rank")), "b")
+    return sized.where(alike() & enough(F.col("shared"))).groupBy("a").agg(F.min_by("b", "rank").alias("b"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -204,14 +247,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
         ids = stored(wanted.join(holders, "entry"), "wanted")
         return documents.join(ids, "doc_id").groupBy("entry").agg(F.first("text").alias("text"))
 
-    heads = lists.groupBy("entry").agg(F.first("n").alias("nb"), F.max("slack").alias("slack_b")).withColumnRenamed("entry", "b")
-    first = (
-        lists.where("entry != head")
-        .groupBy(F.col("entry").alias("a"), F.col("head").alias("b"))
-        .agg(F.first("n").alias("na"), F.max("slack").alias("slack_a"), F.count(F.lit(1)).alias("shared"))
-        .join(heads, "b").where(possible(F.col("shared"))).select("a", "b")
-    )
-    first = stored(first, "pairs")
+    first = stored(central_pairs(lists), "pairs")
     links = stored(verified(first, texts_of(first)), "links")
     second = stored(unlinked_pairs(lists, components(links)), "pairs")
     links = links.unionByName(verified(second, texts_of(second)))
@@ -236,16 +272,16 @@ def unlinked_pairs(lists: DataFrame, found: DataFrame) -> DataFrame:
     sizes = placed.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
     mixed = sizes.groupBy("token").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     open_lists = stored(placed.join(mixed.select("token", "main"), "token"), "open")
-    side = lambda s: [F.col("entry").alias(s), F.col("n").alias(f"n{s}"), F.col("slack").alias(f"slack_{s}"), F.col("component").alias(f"in_{s}")]
-    outside = open_lists.where("component != main").select("token", "main", *side("a"))
-    others = open_lists.select("token", *side("b"))
+    outside = open_lists.where("component != main").select("token", "main", F.col("component").alias("in_a"), *side("a"))
+    others = open_lists.select("token", F.col("component").alias("in_b"), *side("b"))
     # Two entries outside the largest component meet twice; one of the two counts.
-    met = outside.join(others, "token").where("in_a != in_b and (in_b = main or a < b)")
+    met = outside.join(others, "token").where(F.expr("in_a != in_b and (in_b = main or a < b)") & alike())
     swap = F.col("a") > F.col("b")
     either = lambda x, y: F.when(swap, F.col(y)).otherwise(F.col(x)).alias(x)
+    names = [(p.format("a"), p.format("b")) for p in ("{}", "n{}", "slack_{}")]
     return (
-        met.select(*(either(x, y) for p in ("{}", "n{}", "slack_{}") for x, y in ((p.format("a"), p.format("b")), (p.format("b"), p.format("a")))))
+        met.select(*(either(x, y) for pair in names for x, y in (pair, pair[::-1])))
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("shared"), *(F.max(c).alias(c) for c in ("na", "nb", "slack_a", "slack_b")))
-        .where(possible(F.col("shared"))).select("a", "b")
+        .where(enough(F.col("shared"))).select("a", "b")
     )
