@@ -91,7 +91,7 @@ def classes(size: int) -> dict[int, int]:
     A set takes part in those of all sizes that it can be similar to.
     """
     levels = {(-(-size * NUMERATOR // DENOMINATOR)).bit_length(), (size * DENOMINATOR // NUMERATOR).bit_length()}
-    return {level: max(1, (1 << level) // 64) for level in range(min(levels), max(levels) + 1)}
+    return {level: max(1, (1 << level) // 16) for level in range(min(levels), max(levels) + 1)}
 
 
 def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
