@@ -23,7 +23,7 @@ PROFILE_SIZE = 300
 #: Predicted for texts without letters.
 UNDETERMINED = "und"
 #: Characters handled at once, and n-grams counted before a task passes them on.
-PIECE_CHARS, HELD_GRAMS = 1 << 20, 1 << 20
+PIECE_CHARS, HELD_GRAMS = 1 << 17, 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -58,8 +58,11 @@ def count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def add_counts(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     if not len(a[0]) or not len(b[0]):
         return b if len(b[0]) else a
-    keys, where = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
-    return keys, np.bincount(where, np.concatenate([a[1], b[1]])).astype(np.int64)
+    keys = np.concatenate([a[0], b[0]])
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], np.concatenate([a[1], b[1]])[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts, first)
 
 
 @dataclass

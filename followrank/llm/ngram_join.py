@@ -38,7 +38,7 @@ FREQUENT_SHARE, FREQUENT_LEAST = 2_000, 100
 #: Sets whose parities differ in ``d`` bits differ in ``d`` shingles at least.
 PARITY_LONGS = 16
 #: Counters that a task keeps while it looks for frequent shingles.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
 
 
 def shingle_sets(rows: pa.RecordBatch, column: str = "text", size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
