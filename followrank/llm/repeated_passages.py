@@ -69,7 +69,7 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE_WORDS, window
     Deleting the rows' words wherever ``other_id < doc_id`` leaves each passage once.
     Words are runs without ASCII white space, A-Z as a-z.  Repeats within one
     document, and rows with a null id, are not looked at; if an id occurs twice,
-    one of its texts is.
+    each of its texts is compared.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     runs = with_group_facts(
@@ -78,9 +78,6 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE_WORDS, window
     )
     neighbours = runs.where("first != last").select("doc_id", F.explode(F.array("first", "last")).alias("other_id"))
     pairs = stored(neighbours.where("doc_id != other_id").distinct(), "neighbours")
-    involved = pairs.select("doc_id").distinct()
-    wanted = stored(texts.join(involved, "doc_id").dropDuplicates(["doc_id"]), "texts")
-
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("other_start", pa.int32())]))
         for batch in batches:
@@ -91,8 +88,10 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE_WORDS, window
                 found = [common_runs(a, i, b, i, grams, passage) for i in range(rows.num_rows)]
                 yield pa.record_batch({"doc_id": rows.column("doc_id"), "other_id": rows.column("other_id"), "runs": pa.array(found, kind)})
 
-    others = wanted.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
-    extended = pairs.join(wanted, "doc_id").join(others, "other_id").select("doc_id", "other_id", "text", "other_text").mapInArrow(
-        extend, "doc_id long, other_id long, runs array<struct<start:int,stop:int,other_start:int>>"
+    # Both joins read the texts by the same id, hence these move once.
+    own = pairs.join(texts, "doc_id").withColumnRenamed("doc_id", "own_id").withColumnRenamed("text", "own_text")
+    both = own.join(texts, F.col("other_id") == F.col("doc_id")).select(
+        F.col("own_id").alias("doc_id"), "other_id", F.col("own_text").alias("text"), F.col("text").alias("other_text")
     )
+    extended = both.mapInArrow(extend, "doc_id long, other_id long, runs array<struct<start:int,stop:int,other_start:int>>")
     return extended.select("doc_id", "other_id", F.inline("runs"))
