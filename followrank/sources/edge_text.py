@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -119,6 +119,16 @@ def quarantine_edge_lines(lines: DataFrame) -> DataFrame:
     return lines.where(src.isNull() | dst.isNull()).select("line_id", "file_name", "line_no", "value")
 
 
+def _checked_edges(rows: DataFrame, ok: Column, src: Column, dst: Column, failure: Column) -> DataFrame:
+    """``src, dst`` per row, failing on rows that are not ``ok``.
+
+    The rows come out of a generator, which runs even if a later step needs only
+    their number or one of the columns.
+    """
+    edge = F.array(F.struct(src.alias("src"), dst.alias("dst")))
+    return rows.select(F.inline(F.when(ok, edge).otherwise(failure.cast("array<struct<src:bigint,dst:bigint>>"))))
+
+
 def read_edge_list(lines: DataFrame) -> DataFrame:
     """Strict read: ``src, dst`` per line, repeats kept; fails on a malformed line.
 
@@ -133,13 +143,10 @@ def read_edge_list(lines: DataFrame) -> DataFrame:
             "malformed edge-list line %s:%d: %s",
             F.col("file_name"),
             F.col("line_no"),
-            F.substring(F.col("value"), 1, 120),
+            F.col("value"),
         )
     )
-    return parsed.select(
-        F.when(ok, F.col("src")).otherwise(failure).cast("long").alias("src"),
-        F.col("dst"),
-    )
+    return _checked_edges(parsed, ok, F.col("src"), F.col("dst"), failure)
 
 
 def distinct_valid_edges(lines: DataFrame) -> DataFrame:
@@ -214,7 +221,4 @@ def edges_from_table(table: DataFrame, src: str = "src", dst: str = "dst") -> Da
     """Any table with two id columns as an edge list; null ids are rejected."""
     failure = F.raise_error(F.lit(f"edge with a null id in column {src!r} or {dst!r}"))
     ok = F.col(src).isNotNull() & F.col(dst).isNotNull()
-    return table.select(
-        F.when(ok, F.col(src).cast("long")).otherwise(failure).cast("long").alias("src"),
-        F.col(dst).cast("long").alias("dst"),
-    )
+    return _checked_edges(table, ok, F.col(src).cast("long"), F.col(dst).cast("long"), failure)

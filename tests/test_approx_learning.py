@@ -40,7 +40,7 @@ def test_quantiles_and_heavy_followed(spark):
 def test_walk_estimates_track_the_fixed_point(spark):
     e = edges_df(spark, F1)
     exact = {r.node: r.rank for r in rank(e, RankSettings(tol=0.0, max_iter=40)).ranks().collect()}
-    est = {r.node: r.rank for r in monte_carlo_ranks(ranked_edges(e), walks_per_node=400, max_steps=40).collect()}
+    est = {r.node: r.rank for r in monte_carlo_ranks(ranked_edges(e), walks_per_node=400).collect()}
     assert set(est) == set(exact)
     for node, r in exact.items():
         assert abs(est[node] - r) < 0.1 * r, (node, est[node], r)
