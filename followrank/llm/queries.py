@@ -84,7 +84,7 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     documents = read_table(spark, tables, "documents").select("doc_id", "text")
     labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(documents.where(id_remainder(5) != 0).join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(documents, labels.where(id_remainder(5) != 0)))
     return toxicity.score(documents, model).select(
         "doc_id", (id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

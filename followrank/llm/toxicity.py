@@ -34,8 +34,7 @@ IDENTITIES = (
 )
 #: Words that the model looks at, those that tell the classes apart best.
 MAX_FEATURES = 1_000
-#: Labelled texts that the weights are fitted to, taken in the order of a hash of their id.
-#: Which words are looked at is counted over all labelled texts.
+#: Labelled texts that a model learns from, taken in the order of a hash of their id.
 MAX_TRAINING_TEXTS = 20_000
 #: Least texts that hold a word, and least standard errors by which its share differs between the classes.
 MIN_TEXTS, MIN_ERRORS = 5, 4.0
@@ -116,6 +115,15 @@ def telling_words(labelled: DataFrame, most: int) -> np.ndarray:
     return np.array([r.key for r in best], np.int64)
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_TEXTS) -> DataFrame:
+    """``doc_id, text, toxic`` of at most ``most`` labelled documents.
+
+    Only these ids and labels are sent to the tasks; no text moves.
+    """
+    sample = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+
+
 def fit(
     labelled: DataFrame,
     identities: Sequence[Sequence[str]] = IDENTITIES,
