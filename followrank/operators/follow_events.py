@@ -58,6 +58,28 @@ def quarantine_follow_events(events: DataFrame) -> DataFrame:
     return events.where(~_usable(events).eqNullSafe(True)).withColumn("reason", reason)
 
 
+def event_outcomes(events: DataFrame) -> DataFrame:
+    """What became of every event: ``event_id, outcome, deliveries``, one row per event id.
+
+    The outcome is ``clean``, ``missing_id`` or ``unknown_action``; deliveries
+    counts the copies, so their sum is the number of rows delivered.
+    """
+    return events.groupBy("event_id").agg(F.min(_outcome()).alias("outcome"), F.count(F.lit(1)).alias("deliveries"))
+
+
+def unusable_follow_events(events: DataFrame) -> DataFrame:
+    """Each unusable event once, as delivered, with its outcome."""
+    return events.withColumn("outcome", _outcome()).where("outcome != 'clean'").dropDuplicates(["event_id"])
+
+
+def _outcome() -> Column:
+    return (
+        F.when(F.col("follower_id").isNull() | F.col("followee_id").isNull(), "missing_id")
+        .when(normalised_action(F.col("action")).isin(*ACTIONS), "clean")
+        .otherwise("unknown_action")
+    )
+
+
 def last_pair_events(clean: DataFrame, before: dt.datetime | Column | None = None) -> DataFrame:
     """Per pair, its deciding event: ``src, dst, follows, event_time, event_id``.
 
@@ -92,6 +114,33 @@ def apply_follow_events(edges: DataFrame, clean: DataFrame, before: dt.datetime
     return untouched.unionByName(last.where("follows").select("src", "dst"))
 
 
+def follow_periods(edges: DataFrame, clean: DataFrame) -> DataFrame:
+    """``src, dst, period, valid_from, valid_to``: every unbroken period in which a pair was followed.
+
+    ``valid_from`` is null for follows in ``edges``, which holds the state before all
+    events; ``valid_to`` is null for follows that still stand.  Of a pair's events at
+    one instant, the one with the largest id counts.  Only changes of state begin
+    or end a period.
+    """
+    known = clean.groupBy(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"), "event_time").agg(
+        F.max_by(F.col("action") == "follow", "event_id").alias("follows")
+    )
+    initial = edges.select("src", "dst", F.lit(None).cast("timestamp").alias("event_time"), F.lit(True).alias("follows"))
+    in_time = Window.partitionBy("src", "dst").orderBy(F.col("event_time").asc_nulls_first())
+    changes = (
+        initial.unionByName(known)
+        .withColumn("before", F.lag("follows", 1, False).over(in_time))
+        .where(F.col("follows") != F.col("before"))
+    )
+    # Changes alternate between follow and unfollow, beginning with a follow.
+    return (
+        changes.withColumn("valid_to", F.lead("event_time").over(in_time))
+        .withColumn("period", F.ceil(F.row_number().over(in_time) / 2).cast("int"))
+        .where("follows")
+        .select("src", "dst", "period", F.col("event_time").alias("valid_from"), "valid_to")
+    )
+
+
 def late_events(clean: DataFrame, max_delay_seconds: int = 7200) -> DataFrame:
     """Clean events that arrived more than ``max_delay_seconds`` after they happened."""
     lateness = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1e6)

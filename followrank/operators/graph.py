@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -257,3 +258,31 @@ def nodes_without_account(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Graph nodes with no account row."""
     ids = accounts.select(F.col("account_id").alias("node")).where(F.col("node").isNotNull())
     return vertices(edges).join(ids, "node", "left_anti")
+
+
+def clustering_coefficients(edges: DataFrame, policy: SkewPolicy = SkewPolicy()) -> DataFrame:
+    """``node, n_neighbours, n_triangles, coefficient``, whatever the direction of the edges.
+
+    Every link points from its end with fewer neighbours to the other one.  A node
+    then has at most ``sqrt(2 * links)`` links going out, however many neighbours it
+    has, which bounds the pairs of links that have to be closed by a third.
+    """
+    ends = [F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")]
+    links = edges.where("src != dst").select(*ends).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    near = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
+    near = near.persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_keys(near, ["node"], "n", policy.threshold(links.count()))
+    known = links
+    for end in ("a", "b"):
+        counts = near.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"))
+        known = split_semi_join(known, counts, [end], hot.withColumnRenamed("node", end), how="inner")
+    a_first = F.struct("n_a", "a") < F.struct("n_b", "b")
+    pointed = known.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("x"), F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("y"))
+    open_pairs = pointed.join(pointed.withColumnRenamed("y", "z"), "x").where("y < z")
+    triangles = open_pairs.join(links, (F.col("y") == F.col("a")) & (F.col("z") == F.col("b")), "left_semi")
+    closed = triangles.select(F.explode(F.array("x", "y", "z")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_triangles"))
+    pairs = F.col("n_neighbours") * (F.col("n_neighbours") - 1) / 2
+    found = vertices(edges).join(near.withColumnRenamed("n", "n_neighbours"), "node", "left").join(closed, "node", "left")
+    return found.fillna(0, ["n_neighbours", "n_triangles"]).withColumn(
+        "coefficient", F.when(F.col("n_neighbours") >= 2, F.col("n_triangles") / pairs)
+    )

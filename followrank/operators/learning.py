@@ -113,22 +113,33 @@ def one_way_follows(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).join(back, ["src", "dst"], "left_anti")
 
 
-def follow_back_examples(edges: DataFrame, clean_events: DataFrame, policy: SkewPolicy = SkewPolicy()) -> DataFrame:
+ACCOUNT_COLUMNS = ("protected", "no_name", "account_days")
+END_FEATURES = NODE_FEATURES + ACCOUNT_COLUMNS
+
+
+def follow_back_examples(edges: DataFrame, clean_events: DataFrame, accounts: DataFrame, policy: SkewPolicy = SkewPolicy()) -> DataFrame:
     """One row per one-way follow ``src -> dst`` with features of both ends and the label.
 
     The label says whether ``dst`` followed ``src`` back in the events (its last
-    event on the pair ``dst -> src`` is a follow).  Node features are attached by
+    event on the pair ``dst -> src`` is a follow).  Features are those of the graph
+    and of the accounts, 0 where a node has no account.  They are attached by
     joins on ``src`` and on ``dst``; heavily followed nodes are matched by
     broadcast.
     """
     pairs = one_way_follows(edges)
-    nf = node_features(edges).cache()
+    known = accounts.select(
+        F.col("account_id").alias("node"),
+        F.col("is_protected").cast("double").alias("protected"),
+        F.col("display_name").isNull().cast("double").alias("no_name"),
+        (F.unix_seconds("created_at") / F.lit(86400.0)).alias("account_days"),
+    )
+    nf = node_features(edges).join(known, "node", "left").fillna(0.0, subset=list(ACCOUNT_COLUMNS))
     deg = node_degrees(edges)
     total = edges.count()
     hot_in = hot_keys(deg, ["node"], "in_degree", policy.threshold(total))
     hot_out = hot_keys(deg, ["node"], "out_degree", policy.threshold(total))
-    f_src = nf.select(F.col("node").alias("src"), *[F.col(c).alias(f"src_{c}") for c in NODE_FEATURES])
-    f_dst = nf.select(F.col("node").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in NODE_FEATURES])
+    f_src = nf.select(F.col("node").alias("src"), *[F.col(c).alias(f"src_{c}") for c in END_FEATURES])
+    f_dst = nf.select(F.col("node").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in END_FEATURES])
     with_src = split_semi_join(pairs, f_src, ["src"], hot_out.withColumnRenamed("node", "src"), how="inner")
     with_both = split_semi_join(with_src, f_dst, ["dst"], hot_in.withColumnRenamed("node", "dst"), how="inner")
     returned = last_pair_events(clean_events).where("follows").select(
@@ -137,7 +148,7 @@ def follow_back_examples(edges: DataFrame, clean_events: DataFrame, policy: Skew
     return with_both.join(returned, ["src", "dst"], "left").fillna(0.0, subset=["returned"])
 
 
-PAIR_FEATURES = tuple(f"src_{c}" for c in NODE_FEATURES) + tuple(f"dst_{c}" for c in NODE_FEATURES)
+PAIR_FEATURES = tuple(f"{end}_{c}" for end in ("src", "dst") for c in END_FEATURES)
 
 
 def follow_back_scores(examples: DataFrame, train_filter: Column) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.operators import follow_events as fe
-from followrank.operators.graph import add_backlinks
-from followrank.operators.ranking import run_ranking
-from followrank.operators.tables import upsert_follow_state
+from followrank.operators.graph import add_backlinks, node_degrees
+from followrank.operators.ranking import StopRule, run_ranking
+from followrank.operators.tables import read_version, upsert_follow_state
 from followrank.operators.topk import top_ranks
-from followrank.plans.pipeline import DEFAULT_RULE, follow_graph, rank
+from followrank.plans.pipeline import DEFAULT_RULE, edge_lines, follow_graph, rank
 from followrank.session import read_table, work_dir
+from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_list, read_edge_text
 
 # The instant of the as-of graph, and the month of the daily top lists (UTC).
 AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -26,8 +27,23 @@ def follow_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_follow_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable events, one per event id."""
-    return fe.clean_follow_events(follow_events(spark, tables_dir))
+    """Usable events, one per event id, as written to the clean event table."""
+    root = work_dir(spark, "follow-events")
+    write_follow_events(follow_events(spark, tables_dir), root)
+    return spark.read.parquet(f"{root}/clean")
+
+
+def write_follow_events(events: DataFrame, root: str) -> None:
+    """Writes the tables ``clean`` and ``quarantine`` under ``root``; a rerun replaces both."""
+    fe.clean_follow_events(events).write.mode("overwrite").parquet(f"{root}/clean")
+    fe.unusable_follow_events(events).write.mode("overwrite").parquet(f"{root}/quarantine")
+
+
+def ingest_follow_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the events into a clean and a quarantine table; returns what became of each event."""
+    events = follow_events(spark, tables_dir)
+    write_follow_events(events, work_dir(spark, "follow-events"))
+    return fe.event_outcomes(events)
 
 
 def follow_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +51,69 @@ def follow_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = work_dir(spark, "follow-state")
     clean = fe.clean_follow_events(follow_events(spark, tables_dir))
     upsert_follow_state(spark, table, follow_graph(spark, tables_dir), clean)
-    return spark.read.parquet(table).select("src", "dst")
+    return read_version(spark, table)
+
+
+def follow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which a pair was followed, to read the graph as of any instant."""
+    clean = fe.clean_follow_events(follow_events(spark, tables_dir))
+    return fe.follow_periods(follow_graph(spark, tables_dir), clean)
+
+
+def publish_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the current graph as edge-list text and returns its lines, once they read back the same."""
+    folder = work_dir(spark, "edge-list")
+    return write_edge_list(current_follow_graph(spark, tables_dir), folder)
+
+
+def write_edge_list(edges: DataFrame, folder: str) -> DataFrame:
+    """Replaces the text in ``folder`` by one ``src dst`` line per edge; fails if it reads back differently."""
+    edges.select(F.concat_ws(" ", "src", "dst").alias("line")).write.mode("overwrite").text(folder)
+    spark = edges.sparkSession
+    read = read_edge_list(read_edge_text(spark, folder))
+    both = edges.select("src", "dst", F.lit(1).alias("n")).unionByName(read.select("src", "dst", F.lit(-1).alias("n")))
+    if not both.groupBy("src", "dst").agg(F.sum("n").alias("n")).where("n != 0").isEmpty():
+        raise RuntimeError(f"the edge list in {folder} differs from the graph it was written from")
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
+def influence_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks and follower counts of every node before and after all follow events.
+
+    Malformed lines and unusable events go to quarantine tables; the updated edge
+    table and the report are written beside them.
+    """
+    root = work_dir(spark, "influence")
+    lines, events = edge_lines(spark, tables_dir), follow_events(spark, tables_dir)
+    quarantine_edge_lines(lines).write.mode("overwrite").parquet(f"{root}/malformed-lines")
+    write_follow_events(events, f"{root}/events")
+    distinct_valid_edges(lines).write.mode("overwrite").parquet(f"{root}/edges-before")
+    before = spark.read.parquet(f"{root}/edges-before")
+    upsert_follow_state(spark, f"{root}/edges", before, spark.read.parquet(f"{root}/events/clean"))
+    influence_change(before, read_version(spark, f"{root}/edges")).write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
+def influence_change(before: DataFrame, after: DataFrame, rounds: int = 25) -> DataFrame:
+    """``node, rank_before, rank_after, followers_before, followers_after`` for the nodes of either graph.
+
+    Both graphs are ranked for equally many rounds, in one loop.
+    """
+    both = before.select(F.lit(False).alias("updated"), "src", "dst").unionByName(
+        after.select(F.lit(True).alias("updated"), "src", "dst")
+    )
+    graphs = [(False,), (True,)]
+    run = run_ranking(add_backlinks(both, keys=("updated",)), StopRule(0.0, rounds), keys=("updated",), graphs=graphs)
+    run.release()
+    followers = node_degrees(both, ("updated",)).select("updated", "node", F.col("in_degree").alias("followers"))
+    known = followers.join(run.all_ranks(), ["updated", "node"], "left")
+    pick = lambda column, updated: F.max(F.when(F.col("updated") == updated, F.col(column)))
+    return known.groupBy("node").agg(
+        pick("rank", False).alias("rank_before"),
+        pick("rank", True).alias("rank_after"),
+        F.coalesce(pick("followers", False), F.lit(0)).alias("followers_before"),
+        F.coalesce(pick("followers", True), F.lit(0)).alias("followers_after"),
+    )
 
 
 def current_follow_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,8 @@ def approx_in_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_top_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_followed(follow_graph(spark, tables_dir))
+
+
+def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the contacts of each node are linked among themselves."""
+    return g.clustering_coefficients(follow_graph(spark, tables_dir))

@@ -149,52 +149,92 @@ def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @dataclass
-class RequestsResult:
+class ServedRequests:
+    """``ledger``: one row per request; ``tops``: ``request_id, position, node, rank``;
+    ``rejected``: the raw requests with the reason; ``traces``: ``backlinks, iteration, node, rank``
+    for all rounds that a debug request asked for.
+    """
+
+    ledger: DataFrame
     tops: DataFrame
     rejected: DataFrame
-    traces: dict[int, DataFrame]
+    traces: DataFrame
+
+    def write(self, root: str) -> None:
+        """Writes the four tables under ``root``; a rerun replaces them."""
+        for name in ("tops", "rejected", "traces", "ledger"):
+            getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
-def serve_job_requests(requests: DataFrame, edges: DataFrame, policy: SkewPolicy = SkewPolicy(), k: int = 10) -> RequestsResult:
-    """Ranks the graph once per backlink setting, with every request's stop rule.
+SETTINGS = ("threshold", "max_iter", "backlinks")
 
-    Requests share the rounds of their backlink setting; each finds its own
-    result round.  The request table is a small control table: its distinct
-    settings go to the driver to drive the loop.
+
+def serve_job_requests(requests: DataFrame, edges: DataFrame, policy: SkewPolicy = SkewPolicy(), k: int = 10) -> ServedRequests:
+    """Ranks the graph once per backlink setting, with the stop rule of every request.
+
+    Only the distinct settings go to the driver, which needs them to end the loop;
+    requests find their results by a join on their settings.  Debug requests with
+    one backlink setting share its rounds, so the trace holds each round once: the
+    trace of a request is the first ``rounds`` rounds of its setting.
     """
-    checked = validate_job_requests(requests).cache()
-    rejected = checked.where(~F.col("valid")).select("request_id", "reason")
-    valid = checked.where(F.col("valid")).select("request_id", "threshold", "max_iter", "debug", "backlinks").collect()
     spark = requests.sparkSession
-    empty = spark.createDataFrame([], "request_id bigint, position int, node bigint, rank double")
-    if not valid:
-        return RequestsResult(empty, rejected, {})
-    rules = {}
-    for r in valid:
-        rules.setdefault((bool(r["backlinks"]),), set()).add(StopRule(float(r["threshold"]), int(r["max_iter"])))
-    run = rank_modes(edges, {gid[0]: sorted(rs, key=lambda r: (r.tol, r.max_iter)) for gid, rs in rules.items()}, policy=policy)
-    graphs = sorted(rules)
-    tops, setting_ids = None, {}
-    for gid in graphs:
-        for rule in rules[gid]:
-            sid = len(setting_ids)
-            setting_ids[(gid[0], rule)] = sid
-            t = top_ranks(run.ranks(gid, rule), k).select(F.lit(sid).alias("setting"), "position", "node", "rank")
-            tops = t if tops is None else tops.unionByName(t)
-    assign = spark.createDataFrame(
-        [(int(r["request_id"]), setting_ids[(bool(r["backlinks"]), StopRule(float(r["threshold"]), int(r["max_iter"])))]) for r in valid],
-        "request_id bigint, setting int",
+    checked = validate_job_requests(requests)
+    settings = checked.where("valid").groupBy(*SETTINGS).agg(F.max("debug").alias("debug")).collect()
+    rules: dict[bool, list[StopRule]] = {}
+    for s in settings:
+        rules.setdefault(s.backlinks, []).append(StopRule(s.threshold, s.max_iter))
+    run = rank_modes(edges, rules, policy=policy, need_stats=True) if rules else None
+
+    results, top_rounds, traced = [], set(), dict.fromkeys(rules, 0)
+    for s in settings:
+        rounds = run.stop_round((s.backlinks,), StopRule(s.threshold, s.max_iter))
+        ranked = [r.n_ranked for r in run.summary((s.backlinks,))]
+        results.append((s.threshold, s.max_iter, s.backlinks, rounds, ranked[rounds], sum(ranked[:rounds])))
+        top_rounds.add((s.backlinks, rounds))
+        if s.debug:
+            traced[s.backlinks] = max(traced[s.backlinks], rounds)
+
+    tops = spark.createDataFrame([], "backlinks boolean, rounds int, position int, node bigint, rank double")
+    for flag, i in sorted(top_rounds):
+        top = top_ranks(run.round_ranks(i, (flag,)), k)
+        tops = tops.unionByName(top.select(F.lit(flag).alias("backlinks"), F.lit(i).alias("rounds"), "position", "node", "rank"))
+    traces = spark.createDataFrame([], "backlinks boolean, iteration int, node bigint, rank double")
+    for flag, i in ((flag, i) for flag, n in traced.items() for i in range(n)):
+        traces = traces.unionByName(
+            run.round_ranks(i, (flag,)).select(F.lit(flag).alias("backlinks"), F.lit(i).alias("iteration"), "node", "rank")
+        )
+
+    found = spark.createDataFrame(
+        results, "threshold double, max_iter int, backlinks boolean, rounds int, n_ranked bigint, n_trace_rows bigint"
+    )
+    ledger = checked.join(found, list(SETTINGS), "left").select(
+        "request_id",
+        F.when(F.col("valid"), "served").otherwise("rejected").alias("status"),
+        F.when(F.col("reason").startswith("invalid threshold"), "threshold").when(~F.col("valid"), "round_cap").alias("reason"),
+        F.when(F.col("valid"), F.col("rounds")).alias("rounds"),
+        F.when(F.col("valid"), F.col("n_ranked")).alias("n_ranked"),
+        F.when(F.col("valid"), F.when(F.col("debug"), F.col("n_trace_rows")).otherwise(0)).alias("n_trace_rows"),
     )
-    out = F.broadcast(assign).join(tops, "setting").select("request_id", "position", "node", "rank")
-    traces = {
-        int(r["request_id"]): run.trace((bool(r["backlinks"]),), StopRule(float(r["threshold"]), int(r["max_iter"])))
-        for r in valid
-        if r["debug"]
-    }
-    return RequestsResult(out, rejected, traces)
+    served = checked.where("valid").join(found, list(SETTINGS)).select("request_id", "backlinks", "rounds")
+    return ServedRequests(
+        ledger=ledger,
+        tops=served.join(tops, ["backlinks", "rounds"]).select("request_id", "position", "node", "rank"),
+        rejected=requests.join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id"),
+        traces=traces,
+    )
+
+
+def _served(spark: SparkSession, tables_dir: str) -> str:
+    root = work_dir(spark, "served-requests")
+    serve_job_requests(read_table(spark, tables_dir, "job_requests"), distinct_valid_edges(edge_lines(spark, tables_dir))).write(root)
+    return root
 
 
 def run_job_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten of every valid submitted request."""
-    lines = edge_lines(spark, tables_dir)
-    return serve_job_requests(read_table(spark, tables_dir, "job_requests"), distinct_valid_edges(lines)).tops
+    return spark.read.parquet(f"{_served(spark, tables_dir)}/tops")
+
+
+def job_request_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every submitted request; top lists, traces and rejections are stored beside it."""
+    return spark.read.parquet(f"{_served(spark, tables_dir)}/ledger")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from followrank.operators import learning
 from followrank.operators.follow_events import clean_follow_events
 from followrank.plans.pipeline import follow_graph
-from followrank.session import read_table
+from followrank.session import read_table, work_dir
 
 
 def spam_account_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +25,7 @@ def follow_back_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     edges = follow_graph(spark, tables_dir)
     clean = clean_follow_events(read_table(spark, tables_dir, "follow_events"))
-    examples = learning.follow_back_examples(edges, clean).cache()
+    examples = work_dir(spark, "follow-back")
+    learning.follow_back_examples(edges, clean, read_table(spark, tables_dir, "accounts")).write.parquet(examples)
     held_out = F.pmod(F.xxhash64("src", "dst"), F.lit(5)) == 0
-    return learning.follow_back_scores(examples, ~held_out).select("src", "dst", "follow_back_score")
+    return learning.follow_back_scores(spark.read.parquet(examples), ~held_out).select("src", "dst", "follow_back_score")

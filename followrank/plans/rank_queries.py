@@ -149,6 +149,15 @@ def round_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "mode string, iteration int, n_ranked bigint, rank_sum double")
 
 
+def rank_convergence_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest change of each of 25 rounds with and without backlinks, side by side."""
+    run = rank_both_modes(follow_graph(spark, tables_dir), ranking.StopRule(0.0, 25), need_stats=True)
+    with_backlinks, without = (dict(run.log((flag,))) for flag, _ in MODES)
+    rows = [(i, with_backlinks.get(i), without.get(i)) for i in range(25)]
+    rows = [r for r in rows if r[1:] != (None, None)]
+    return spark.createDataFrame(rows, "iteration int, max_delta_with double, max_delta_without double")
+
+
 def rank_shift_between_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each node's rank with and without the repair, and the difference."""
     run = rank_both_modes(follow_graph(spark, tables_dir))

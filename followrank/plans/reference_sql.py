@@ -361,6 +361,61 @@ rules AS (SELECT day AS k, 30.0::DOUBLE AS tol, 25 AS m FROM days),
 ordered AS (SELECT k AS day, node, rank, row_number() OVER (PARTITION BY k ORDER BY rank DESC, node) AS p FROM final)
 SELECT CAST(day AS DATE) AS day, CAST(p AS INTEGER) AS position, node, rank FROM ordered WHERE p <= 10"""
 
+INGEST_FOLLOW_EVENTS_SQL = """
+SELECT event_id,
+       min(CASE WHEN follower_id IS NULL OR followee_id IS NULL THEN 'missing_id'
+                WHEN lower(trim(action)) IN ('follow', 'unfollow') THEN 'clean' ELSE 'unknown_action' END) AS outcome,
+       count(*) AS deliveries
+FROM follow_events GROUP BY event_id"""
+PUBLISH_EDGE_LIST_SQL = f"WITH {GRAPH_CTES}, {CLEAN_EVENTS_CTE}, {_state_sql()} SELECT src || ' ' || dst AS line FROM state"
+COMPACT_FOLLOW_STATE_SQL = f"""WITH {GRAPH_CTES}, {CLEAN_EVENTS_CTE},
+lastev AS (
+    SELECT follower_id AS src, followee_id AS dst, action, event_id, event_time FROM clean
+    QUALIFY row_number() OVER (PARTITION BY follower_id, followee_id ORDER BY event_time DESC, event_id DESC) = 1
+)
+SELECT src, dst, coalesce(action = 'follow', true) AS present, event_id AS last_event_id, event_time AS last_event_time
+FROM e FULL JOIN lastev USING (src, dst)"""
+# Each follow that changes a pair's state, with the next unfollow after it.
+FOLLOW_HISTORY_SQL = f"""WITH {GRAPH_CTES}, {CLEAN_EVENTS_CTE},
+ev AS (
+    SELECT follower_id AS src, followee_id AS dst, event_time, action = 'follow' AS follows FROM clean
+    QUALIFY row_number() OVER (PARTITION BY follower_id, followee_id, event_time ORDER BY event_id DESC) = 1
+),
+states AS (SELECT * FROM ev UNION ALL SELECT src, dst, NULL, true FROM e),
+begun AS (
+    SELECT * FROM states
+    QUALIFY follows AND NOT coalesce(lag(follows) OVER (PARTITION BY src, dst ORDER BY event_time NULLS FIRST), false)
+)
+SELECT src, dst, CAST(row_number() OVER (PARTITION BY src, dst ORDER BY event_time NULLS FIRST) AS INTEGER) AS period,
+       event_time AS valid_from,
+       (SELECT min(ev.event_time) FROM ev WHERE ev.src = begun.src AND ev.dst = begun.dst AND NOT ev.follows
+        AND (begun.event_time IS NULL OR ev.event_time > begun.event_time)) AS valid_to
+FROM begun"""
+RANK_CONVERGENCE_BY_MODE_SQL = f"""WITH RECURSIVE {GRAPH_CTES}, {_both_modes(0.0)}
+SELECT CAST(i - 1 AS INTEGER) AS iteration, max(delta) FILTER (WHERE k = 1) AS max_delta_with,
+       max(delta) FILTER (WHERE k = 0) AS max_delta_without
+FROM deltas WHERE i BETWEEN 1 AND 25 GROUP BY i"""
+INFLUENCE_CHANGE_REPORT_SQL = f"""WITH RECURSIVE {GRAPH_CTES}, {CLEAN_EVENTS_CTE}, {_state_sql()}, {_STATE_SINKS},
+gk AS (SELECT 0 AS k, src, dst FROM g UNION ALL SELECT 1 AS k, src, dst FROM st_g),
+rules AS (SELECT k, 0.0::DOUBLE AS tol, 25 AS m FROM (VALUES (0), (1)) t(k)),
+{_rank_ctes('gk', 'rules')},
+nodes AS (SELECT node FROM v UNION SELECT src FROM state UNION SELECT dst FROM state),
+f0 AS (SELECT dst AS node, count(*) AS n FROM e GROUP BY dst),
+f1 AS (SELECT dst AS node, count(*) AS n FROM state GROUP BY dst)
+SELECT node, r0.rank AS rank_before, r1.rank AS rank_after,
+       coalesce(f0.n, 0) AS followers_before, coalesce(f1.n, 0) AS followers_after
+FROM nodes LEFT JOIN (SELECT node, rank FROM final WHERE k = 0) r0 USING (node)
+LEFT JOIN (SELECT node, rank FROM final WHERE k = 1) r1 USING (node)
+LEFT JOIN f0 USING (node) LEFT JOIN f1 USING (node)"""
+CLUSTERING_COEFFICIENTS_SQL = f"""WITH {GRAPH_CTES},
+links AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+near AS (SELECT a AS node, count(*) AS n FROM links GROUP BY a),
+closed AS (SELECT x.a AS node, count(*) AS n FROM links x JOIN links y ON x.a = y.a AND x.b < y.b
+           JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT node, coalesce(near.n, 0) AS n_neighbours, coalesce(closed.n, 0) AS n_triangles,
+       CASE WHEN near.n >= 2 THEN coalesce(closed.n, 0) / (near.n * (near.n - 1) / 2) END AS coefficient
+FROM v LEFT JOIN near USING (node) LEFT JOIN closed USING (node)"""
+
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
@@ -422,4 +477,11 @@ REFERENCE_SQL = {
     "follow_graph_as_of": FOLLOW_GRAPH_AS_OF_SQL,
     "rerank_after_events": RERANK_AFTER_EVENTS_SQL,
     "daily_top_ten": DAILY_TOP_TEN_SQL,
+    "ingest_follow_events": INGEST_FOLLOW_EVENTS_SQL,
+    "publish_edge_list": PUBLISH_EDGE_LIST_SQL,
+    "compact_follow_state": COMPACT_FOLLOW_STATE_SQL,
+    "follow_history": FOLLOW_HISTORY_SQL,
+    "rank_convergence_by_mode": RANK_CONVERGENCE_BY_MODE_SQL,
+    "influence_change_report": INFLUENCE_CHANGE_REPORT_SQL,
+    "clustering_coefficients": CLUSTERING_COEFFICIENTS_SQL,
 }

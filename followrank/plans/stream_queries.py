@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from followrank.operators.tables import stored_parts
 from followrank.plans.pipeline import follow_graph, rank
 from followrank.session import read_table, work_dir
 from followrank.streaming.activity import HourlyActivityStore, run_activity_stream
 from followrank.streaming.follow_state import FollowStateStore, follow_event_stream, run_follow_stream
 
+# A stream takes a table that is a single file only through a pattern; this one matches no other name.
+EVENT_TABLE = "{follow_events}.parquet"
+
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, *, counts: bool = False, ranks: bool = False) -> FollowStateStore:
     root = work_dir(spark, name)
     store = FollowStateStore(spark, f"{root}/state")
     store.initialise(follow_graph(spark, tables_dir))
     schema = read_table(spark, tables_dir, "follow_events").schema
-    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/follow_events*.parquet", schema)
+    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/{EVENT_TABLE}", schema)
     rank_fn = (lambda edges: rank(edges).ranks()) if ranks else None
     query = run_follow_stream(events, store, f"{root}/checkpoint", counts=counts, rank_fn=rank_fn)
     query.awaitTermination()
@@ -46,6 +50,13 @@ def hourly_follow_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "hourly-activity")
     store = HourlyActivityStore(spark, f"{root}/tables")
     schema = read_table(spark, tables_dir, "follow_events").schema
-    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/follow_events*.parquet", schema)
+    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/{EVENT_TABLE}", schema)
     run_activity_stream(events, store, f"{root}/checkpoint").awaitTermination()
     return store.activity()
+
+
+def compact_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The base table after the event log is folded into it: each pair's state and last event."""
+    store = _stream(spark, tables_dir, "compact")
+    store.compact(max(int(part.removeprefix("epoch=")) for part in stored_parts(spark, f"{store.root}/changes")))
+    return store.base()[0]

@@ -14,12 +14,12 @@ totals are the sums of the per-epoch counts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from followrank.operators.follow_events import clean_follow_events, hourly_counts, late_events
+from followrank.operators.tables import stored_parts
 
 MAX_DELAY_SECONDS = 7200
 
@@ -31,10 +31,8 @@ class HourlyActivityStore:
         self.max_delay = int(max_delay_seconds)
 
     def _read(self, part: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{part}")
-        except AnalysisException:
-            return None
+        folder = f"{self.root}/{part}"
+        return self.spark.read.parquet(folder) if stored_parts(self.spark, folder) else None
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         clean = clean_follow_events(batch)

@@ -11,11 +11,11 @@ it yields the same rows again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from followrank.operators.tables import stored_parts
 from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_text
 
 
@@ -30,10 +30,8 @@ class EdgeIngestStore:
         self.source_dir = source_dir
 
     def _read(self, part: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{part}")
-        except AnalysisException:
-            return None
+        folder = f"{self.root}/{part}"
+        return self.spark.read.parquet(folder) if stored_parts(self.spark, folder) else None
 
     def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
         # The batch holds one row per new file: its path (bounded by maxFilesPerTrigger).

@@ -5,10 +5,10 @@ import os
 import pytest
 from compare import duckdb_result, same_rows
 
-from followrank.plans import event_queries, graph_queries, jobs, rank_queries
+from followrank.plans import event_queries, graph_queries, jobs, rank_queries, stream_queries
 from followrank.plans.reference_sql import REFERENCE_SQL
 
-MODULES = (graph_queries, rank_queries, event_queries, jobs)
+MODULES = (graph_queries, rank_queries, event_queries, jobs, stream_queries)
 ALIASES = {"validate_job_requests": jobs.validate_requests}
 # Compared by the numbers they hold: the text of a rank depends on summation order.
 TEXT_OF_NUMBERS = {"rank_listing"}
@@ -16,7 +16,9 @@ TEXT_OF_NUMBERS = {"rank_listing"}
 ODD_TABLES = ("parse_edge_lines", "quarantine_edge_lines", "distinct_edges", "sinks", "backlinks", "graph_stats",
               "degree_distribution", "reciprocity_by_node", "pagerank", "pagerank_no_backlinks", "clean_follow_events",
               "follow_state_upsert", "late_event_report", "hourly_follow_activity", "rank_by_language",
-              "top_ranks_with_accounts", "nodes_without_account", "validate_job_requests")
+              "top_ranks_with_accounts", "nodes_without_account", "validate_job_requests", "ingest_follow_events",
+              "follow_history", "compact_follow_state", "publish_edge_list", "influence_change_report",
+              "rank_convergence_by_mode", "clustering_coefficients")
 
 
 def query(name):

@@ -60,7 +60,13 @@ def test_requests_share_rounds_and_match_single_runs(spark):
     single = top_ranks(rank(e, RankSettings(tol=0.0, max_iter=4, backlinks=False)).ranks(), 10).collect()
     assert sorted(tops[3]) == [(r.position, r.node, round(r.rank, 9)) for r in single]
     assert [r.request_id for r in result.rejected.collect()] == [4]
-    assert set(result.traces) == {5} and result.traces[5].select("iteration").distinct().count() == 3
+    assert {(r.backlinks, r.iteration) for r in result.traces.collect()} == {(True, i) for i in range(3)}
+    run = rank(e, RankSettings(tol=0.0, max_iter=3), need_stats=True)
+    ledger = {r.request_id: tuple(r)[1:] for r in result.ledger.collect()}
+    assert set(ledger) == {1, 2, 3, 4, 5} and ledger[1] == ledger[2]
+    assert ledger[4] == ("rejected", "threshold", None, None, None)
+    assert ledger[5] == ("served", None, 3, run.ranks().count(), run.trace().count())
+    assert ledger[3][1:3] == (None, 4) and ledger[3][4] == 0
 
 
 def test_local_job_with_args_and_trace(spark):
