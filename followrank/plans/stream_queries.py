@@ -12,10 +12,12 @@ from followrank.operators.tables import stored_parts
 from followrank.plans.pipeline import follow_graph, rank
 from followrank.session import read_table, work_dir
 from followrank.streaming.activity import HourlyActivityStore, run_activity_stream
+from followrank.streaming.edge_ingest import EdgeIngestStore, run_line_ingest
 from followrank.streaming.follow_state import FollowStateStore, follow_event_stream, run_follow_stream
 
-# A stream takes a table that is a single file only through a pattern; this one matches no other name.
+# A stream takes a table that is a single file only through a pattern; these match no other name.
 EVENT_TABLE = "{follow_events}.parquet"
+LINE_TABLE = "{edge_lines}.parquet"
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, *, counts: bool = False, ranks: bool = False) -> FollowStateStore:
@@ -60,3 +62,12 @@ def compact_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _stream(spark, tables_dir, "compact")
     store.compact(max(int(part.removeprefix("epoch=")) for part in stored_parts(spark, f"{store.root}/changes")))
     return store.base()[0]
+
+
+def stream_ingest_edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct edges of the edge lines, taken in as a stream of the table's files."""
+    root = work_dir(spark, "edge-ingest")
+    lines = spark.readStream.schema(read_table(spark, tables_dir, "edge_lines").schema)
+    store = EdgeIngestStore(spark, f"{root}/tables")
+    run_line_ingest(lines.parquet(f"{tables_dir.rstrip('/')}/{LINE_TABLE}"), store, f"{root}/checkpoint").awaitTermination()
+    return store.edges()

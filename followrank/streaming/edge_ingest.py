@@ -24,7 +24,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 class EdgeIngestStore:
-    def __init__(self, spark: SparkSession, root: str, source_dir: str):
+    def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.source_dir = source_dir
@@ -38,7 +38,10 @@ class EdgeIngestStore:
         paths = [r["path"] for r in batch.select("path").collect()]
         if not paths:
             return
-        lines = read_edge_text(self.spark, self.source_dir, files=paths)
+        self.ingest(read_edge_text(self.spark, self.source_dir, files=paths), epoch_id)
+
+    def ingest(self, lines: DataFrame, epoch_id: int) -> None:
+        """Adds the new edges of numbered lines and sets malformed lines aside."""
         quarantine_edge_lines(lines).write.mode("overwrite").parquet(f"{self.root}/quarantine/epoch={epoch_id}")
         new = distinct_valid_edges(lines)
         seen = self._read("edges")
@@ -56,6 +59,12 @@ class EdgeIngestStore:
         return self._read("quarantine")
 
 
+def run_line_ingest(lines: DataFrame, store: EdgeIngestStore, checkpoint_location: str) -> StreamingQuery:
+    """Ingests a stream of already numbered lines (``line_id, file_name, line_no, value``) until none is left."""
+    writer = lines.writeStream.foreachBatch(store.ingest).option("checkpointLocation", checkpoint_location)
+    return writer.trigger(availableNow=True).start()
+
+
 def run_edge_ingest(
     spark: SparkSession,
     source_dir: str,

@@ -4,6 +4,7 @@ from conftest import edges_df
 
 from followrank.operators.follow_events import apply_follow_events, clean_follow_events
 from followrank.operators.graph import in_degrees
+from followrank.operators.tables import read_version, write_version
 from followrank.streaming.edge_ingest import EdgeIngestStore, run_edge_ingest
 from followrank.streaming.follow_state import FollowStateStore, follow_event_stream, run_follow_stream
 
@@ -45,7 +46,7 @@ def test_follow_stream_restarts_and_ends_equal_to_batch(spark, tmp_path):
     write_events(spark, incoming, 2)
     store_again = FollowStateStore(spark, root)
     store_again.initialise(edges_df(spark, [(9, 9)]))  # ignored: the base already exists
-    q = run_follow_stream(follow_event_stream(spark, f"{incoming}/*", schema, 1), store_again, ckpt, counts=True)
+    q = run_follow_stream(follow_event_stream(spark, f"{incoming}/*", schema, 1), store_again, ckpt, counts=True, compact_every=3)
     q.awaitTermination()
     all_events = spark.createDataFrame([(*r, "web") for f in FILES for r in f], SCHEMA)
     expected = sorted(tuple(r) for r in apply_follow_events(initial, clean_follow_events(all_events)).collect())
@@ -55,6 +56,19 @@ def test_follow_stream_restarts_and_ends_equal_to_batch(spark, tmp_path):
     counts = {r.node: r.followers for r in store_again.follower_counts().collect()}
     assert counts == {r.node: r.in_degree for r in in_degrees(store_again.state()).collect()}
     assert store_again.changes().select("epoch").distinct().count() == 3
+    assert store_again.base()[1] == 3
+    # An older event that arrives after its pair was folded into the base changes nothing.
+    late = spark.createDataFrame([(0, 3, 4, "follow", t(1), t(13), "web")], SCHEMA)
+    store_again.apply_batch(late, 3)
+    assert sorted(tuple(r) for r in store_again.state().collect()) == expected
+
+
+def test_a_version_whose_write_was_stopped_is_not_read(spark, tmp_path):
+    table = str(tmp_path / "edges")
+    write_version(edges_df(spark, [(1, 2)]), table, 1)
+    write_version(edges_df(spark, [(3, 4)]), table, 2)
+    (tmp_path / "edges" / "version=2" / "_SUCCESS").unlink()
+    assert [tuple(r) for r in read_version(spark, table).collect()] == [(1, 2)]
 
 
 def test_edge_ingest_stream_appends_only_new_edges(spark, tmp_path):
