@@ -35,17 +35,18 @@ def _usable(events: DataFrame) -> Column:
 
 def clean_follow_events(events: DataFrame) -> DataFrame:
     """One row per usable event: ``event_id, follower_id, followee_id, action, event_time, arrival_time``."""
-    return (
-        events.where(_usable(events).eqNullSafe(True))
-        .select(
-            "event_id",
-            "follower_id",
-            "followee_id",
-            normalised_action(F.col("action")).alias("action"),
-            "event_time",
-            "arrival_time",
-        )
-        .dropDuplicates(["event_id"])
+    return usable_follow_events(events).dropDuplicates(["event_id"])
+
+
+def usable_follow_events(events: DataFrame) -> DataFrame:
+    """Every delivery of a usable event, copies included, with its action normalised."""
+    return events.where(_usable(events).eqNullSafe(True)).select(
+        "event_id",
+        "follower_id",
+        "followee_id",
+        normalised_action(F.col("action")).alias("action"),
+        "event_time",
+        "arrival_time",
     )
 
 

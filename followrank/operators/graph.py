@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followrank.operators.skew import hot_keys, split_semi_join, threshold_column
@@ -286,3 +286,43 @@ def clustering_coefficients(edges: DataFrame, policy: SkewPolicy = SkewPolicy())
     return found.fillna(0, ["n_neighbours", "n_triangles"]).withColumn(
         "coefficient", F.when(F.col("n_neighbours") >= 2, F.col("n_triangles") / pairs)
     )
+
+
+def busy_nodes(edges: DataFrame, policy: SkewPolicy) -> DataFrame | None:
+    """Nodes with too many edges in either direction for one task; None if there are none."""
+    degrees = node_degrees(edges).select("node", F.greatest("in_degree", "out_degree").alias("n"))
+    busy = hot_keys(degrees, ["node"], "n", policy.threshold(edges.count())).checkpoint()
+    return None if busy.isEmpty() else busy
+
+
+def at_end(edges: DataFrame, end: str, values: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """``edges`` with the columns that ``values`` has for the node at ``end`` (``src`` or ``dst``)."""
+    values = values.withColumnRenamed("node", end)
+    if busy is None:
+        return edges.join(values, end)
+    return split_semi_join(edges, values, [end], busy.withColumnRenamed("node", end), "inner")
+
+
+def recommend_follows(
+    edges: DataFrame, k: int = 10, policy: SkewPolicy = SkewPolicy(), paths_per_share: int = 1_000_000
+) -> DataFrame:
+    """``node, position, candidate, n_via``: up to ``k`` accounts that most of those ``node`` follows do follow.
+
+    All edges count.  A node in the middle joins each of its followers with each
+    account that it follows.  Where these are many, its followers are dealt into
+    shares, each with its own copy of the followed accounts.
+    """
+    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    busy = busy_nodes(edges, policy)
+    needed = F.least(F.ceil(F.col("in_degree") * F.col("out_degree") / F.lit(paths_per_share)), "in_degree").cast("int")
+    shares = node_degrees(edges).where("in_degree > 0 and out_degree > 0").select("node", needed.alias("shares"))
+    to_via = at_end(edges, "dst", shares, busy).select(
+        F.col("src").alias("node"), F.col("dst").alias("via"), F.pmod(F.xxhash64("src"), "shares").cast("int").alias("share")
+    )
+    onward = at_end(edges, "src", shares, busy).select(
+        F.col("src").alias("via"), F.col("dst").alias("candidate"), F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    )
+    met = to_via.join(onward, ["via", "share"]).where("node != candidate").groupBy("node", "candidate").agg(F.count(F.lit(1)).alias("n_via"))
+    new = met.join(edges.select(F.col("src").alias("node"), F.col("dst").alias("candidate")), ["node", "candidate"], "left_anti")
+    best = Window.partitionBy("node").orderBy(F.desc("n_via"), "candidate")
+    return new.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select("node", "position", "candidate", "n_via")

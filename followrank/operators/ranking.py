@@ -47,6 +47,9 @@ from pyspark.sql import functions as F
 from followrank.session import checkpoint_dir, shuffle_partitions
 from followrank.settings import DEFAULT_RESET, RankSettings, SkewPolicy
 
+# Edges that one task joins with ranks in a round; more edges make more tasks.
+EDGES_PER_PART = 4_000_000
+
 Keys = Sequence[str]
 GraphId = tuple
 
@@ -202,6 +205,7 @@ def run_ranking(
     rule_map = _normalise_rules(rules, graphs)
     n_edges = sum(int(r["m"] or 0) for r in totals)
     threshold = policy.threshold(n_edges)
+    edge_parts = partitions or max(n_parts, -(-n_edges // EDGES_PER_PART))
 
     hot = info.where(F.col("out_degree") >= threshold).select(*keys, F.col("node").alias("src"))
     hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
@@ -211,13 +215,13 @@ def run_ranking(
         cold_edges = g.join(F.broadcast(hot), [*keys, "src"], "left_anti")
         hot_edges = (
             g.join(F.broadcast(hot), [*keys, "src"], "left_semi")
-            .repartition(n_parts, *keys, "src", "dst")
+            .repartition(edge_parts, *keys, "src", "dst")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         persisted.append(hot_edges)
     else:
         cold_edges, hot_edges = g, None
-    cold_edges = cold_edges.repartition(n_parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    cold_edges = cold_edges.repartition(edge_parts, *keys, "src").persist(StorageLevel.MEMORY_AND_DISK)
     persisted.append(cold_edges)
     cold_edges.count()
     if hot_edges is not None:
@@ -346,20 +350,6 @@ def _stored_stats(stored: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def _round_stats(new: DataFrame, old: DataFrame, keys: Keys) -> DataFrame:
-    d = rank_deltas(new, old, keys)
-    return d.groupBy(*keys).agg(
-        F.max("delta").alias("max_delta"),
-        F.count("_new").alias("n_ranked"),
-        F.sum("_new").alias("rank_sum"),
-    )
-
-
 def max_delta(new: DataFrame, old: DataFrame) -> DataFrame:
     """One row: the largest change between two rounds, null when both are empty."""
     return rank_deltas(new, old).agg(F.max("delta").alias("max_delta"))
-
-
-def initial_ranks(repaired: DataFrame) -> DataFrame:
-    """Round 0: rank 1.0 for every node with an out-edge, one row per node."""
-    return repaired.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))

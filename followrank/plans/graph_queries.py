@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followrank.operators import approx
+from followrank.operators import approx, communities
 from followrank.operators import graph as g
 from followrank.operators.topk import top_k
 from followrank.plans.pipeline import edge_lines, follow_graph
@@ -150,3 +150,18 @@ def approx_top_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustering_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How closely the contacts of each node are linked among themselves."""
     return g.clustering_coefficients(follow_graph(spark, tables_dir))
+
+
+def recommend_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten accounts per node that it doesn't follow, but many of those it follows do."""
+    return g.recommend_follows(follow_graph(spark, tables_dir))
+
+
+def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of accounts that all reach each other through follows."""
+    return communities.strong_components(follow_graph(spark, tables_dir))
+
+
+def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of accounts that mostly follow each other, with followers from within and beyond."""
+    return communities.follow_communities(follow_graph(spark, tables_dir))

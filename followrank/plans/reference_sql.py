@@ -418,7 +418,16 @@ FROM v LEFT JOIN near USING (node) LEFT JOIN closed USING (node)"""
 
 
 # Query name -> reference SQL.
+RECOMMEND_FOLLOWS_SQL = f"""WITH {GRAPH_CTES},
+met AS (SELECT a.src AS node, b.dst AS candidate, count(*) AS n_via FROM e a JOIN e b ON a.dst = b.src
+        WHERE a.src <> b.dst GROUP BY a.src, b.dst),
+placed AS (SELECT node, row_number() OVER (PARTITION BY node ORDER BY n_via DESC, candidate)::INT AS position, candidate, n_via
+           FROM met ANTI JOIN e ON e.src = met.node AND e.dst = met.candidate)
+SELECT node, position, candidate, n_via FROM placed WHERE position <= 10"""
+
 REFERENCE_SQL = {
+    "recommend_follows": RECOMMEND_FOLLOWS_SQL,
+    "stream_hourly_follow_activity": HOURLY_FOLLOW_ACTIVITY_SQL,
     "parse_edge_lines": PARSE_EDGE_LINES_SQL,
     "quarantine_edge_lines": QUARANTINE_EDGE_LINES_SQL,
     "ingest_edge_lines": DISTINCT_EDGES_SQL,

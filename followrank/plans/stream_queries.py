@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from followrank.operators.tables import stored_parts
 from followrank.plans.pipeline import follow_graph, rank
 from followrank.session import read_table, work_dir
-from followrank.streaming.activity import HourlyActivityStore, run_activity_stream
+from followrank.streaming.activity import HourlyActivityStore, run_activity_stream, run_windowed_activity, windowed_activity
 from followrank.streaming.edge_ingest import EdgeIngestStore, run_line_ingest
 from followrank.streaming.follow_state import FollowStateStore, follow_event_stream, run_follow_stream
 
@@ -57,6 +57,15 @@ def hourly_follow_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.activity()
 
 
+def stream_hourly_follow_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follows and unfollows per hour, counted by a stream that forgets closed hours."""
+    root = work_dir(spark, "windowed-activity")
+    schema = read_table(spark, tables_dir, "follow_events").schema
+    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/{EVENT_TABLE}", schema)
+    run_windowed_activity(events, f"{root}/hours", f"{root}/checkpoint").awaitTermination()
+    return windowed_activity(spark, f"{root}/hours")
+
+
 def compact_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base table after the event log is folded into it: each pair's state and last event."""
     store = _stream(spark, tables_dir, "compact")

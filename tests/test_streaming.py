@@ -104,3 +104,25 @@ def test_hourly_activity_stream_matches_batch_across_batches(spark, tmp_path):
     clean = clean_follow_events(all_events)
     assert sorted(tuple(r) for r in store.activity().collect()) == sorted(tuple(r) for r in hourly_activity(clean).collect())
     assert sorted(r.event_id for r in store.late().collect()) == sorted(r.event_id for r in late_events(clean).collect()) == [4, 9]
+
+
+def test_windowed_activity_counts_once_across_batches_and_a_restart(spark, tmp_path):
+    from followrank.operators.follow_events import hourly_activity
+    from followrank.streaming.activity import run_windowed_activity, windowed_activity
+
+    incoming, hours, ckpt = str(tmp_path / "in"), str(tmp_path / "hours"), str(tmp_path / "ckpt")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Made up: a copy of an event that the watermark has passed, one exactly two hours late,
+    # and one whose client runs five minutes ahead.
+    ahead = t(12, 2) + dt.timedelta(minutes=5)
+    extra = [(1, 1, 2, "unfollow", t(2), t(2), "web"), (10, 7, 8, "follow", ahead, t(12, 2), "ios"), (11, 8, 7, "follow", t(12), t(12, 2), "ios")]
+    for i in range(4):
+        if i < 3:
+            write_events(spark, incoming, i)
+        else:
+            spark.createDataFrame(extra, SCHEMA).coalesce(1).write.parquet(f"{incoming}/batch-3")
+        if i:
+            run_windowed_activity(follow_event_stream(spark, f"{incoming}/*", schema, 1), hours, ckpt).awaitTermination()
+    everything = spark.createDataFrame([(*r, "web") for f in FILES for r in f] + extra, SCHEMA)
+    expected = sorted(tuple(r) for r in hourly_activity(clean_follow_events(everything)).collect())
+    assert sorted(tuple(r) for r in windowed_activity(spark, hours).collect()) == expected
