@@ -156,8 +156,8 @@ def index_documents(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
 def index_lists(indexed: DataFrame) -> DataFrame:
     """``token, entry, n, slack, parity, alone`` for the tokens that several entries share.
 
-    ``alone`` counts the shingles that an entry shares with no other, as far as its
-    prefix shows them.  Entries with so many of them that no set can be similar are left out.
+    ``alone`` counts the shingles of an entry's prefix that stand in no other prefix.
+    It tells how central an entry is, not what it can be similar to.
     """
 
     def rows(column: str) -> DataFrame:
@@ -172,17 +172,18 @@ def index_lists(indexed: DataFrame) -> DataFrame:
     shared = stored(shared.drop("low", "high").distinct(), "shared")
     alone = shared.groupBy("entry").agg((F.max("n_rare") - F.sum("single")).alias("alone"))
     parity = indexed.where(F.size("parity") > 0).groupBy("entry").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
-    near = parity.join(alone, "entry").where(F.col("alone") <= F.col("n") - F.ceil(F.col("n") * NUMERATOR / DENOMINATOR))
-    return shared.select("entry", "token", "slack").join(near, "entry")
+    return shared.select("entry", "token", "slack").join(parity.join(alone, "entry"), "entry")
 
 
 def alike() -> Column:
-    """Whether sets ``a`` and ``b`` can be similar by their sizes, the shingles that no other has, and their parities."""
-    common = F.least(F.col("na") - F.col("alone_a"), F.col("nb") - F.col("alone_b"))
-    every = F.greatest(F.col("na") + F.col("alone_b"), F.col("nb") + F.col("alone_a"), F.col("na") + F.col("nb") - common)
+    """Whether sets ``a`` and ``b`` can be similar by their sizes and their parities.
+
+    ``alone`` must not count here: one set may hold behind its prefix what stands in the prefix of the other.
+    """
+    sized = F.greatest("na", "nb") * NUMERATOR <= F.least("na", "nb") * DENOMINATOR
     apart = sum(F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_LONGS))
     most = (F.col("na") + F.col("nb")) * (DENOMINATOR - NUMERATOR)
-    return (every * NUMERATOR <= common * DENOMINATOR) & (apart * (DENOMINATOR + NUMERATOR) <= most)
+    return sized & (apart * (DENOMINATOR + NUMERATOR) <= most)
 
 
 def enough(shared: Column) -> Column:
