@@ -2,9 +2,10 @@
 
 Of all suffixes of a text only those are kept that begin at a minimiser, the
 smallest word k-gram of some window; equal passages keep equal suffixes.  The
-suffixes of all documents are ordered by their first words.  Suffixes that begin
-alike are neighbours there: each is compared with the outermost ones of its run,
-and where two match, the match is extended to the left and right in both texts.
+suffixes of all documents are grouped by their first words.  These are fewer than
+a passage has, hence the documents of a larger group are grouped again, by each
+whole passage around those words.  Every document is compared with the outermost
+ones of its groups, and matches are extended to the left and right in both texts.
 """
 
 from __future__ import annotations
@@ -45,6 +46,30 @@ def suffix_heads(documents: DataFrame, passage: int, window: int) -> DataFrame:
     return documents.mapInArrow(scan, "head long, doc_id long")
 
 
+def passages_around(texts: DataFrame, heads: DataFrame, passage: int, window: int) -> DataFrame:
+    """``passage, doc_id``: hashes of all runs of ``passage`` words that contain one of the ``heads`` (``head, doc_id``)."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = passage - window + 1
+        for batch in batches:
+            for rows in W.slices(batch, "text"):
+                found = W.batch_words(rows, "text", W.NOT_BLANK)
+                begins, whole = found.grams(size)[0], found.grams(passage)[0]
+                hashes = []
+                for i, wanted in enumerate(rows.column("heads")):
+                    first, stop = found.first[i], found.first[i + 1]
+                    at = np.flatnonzero(among(begins[first : max(stop - size + 1, first)], np.sort(wanted.values.to_numpy().view(np.uint64))))
+                    near = np.zeros(max(stop - first - passage + 1, 0), bool)
+                    for back in range(window):
+                        near[at[(at >= back) & (at - back < len(near))] - back] = True
+                    hashes.append(np.unique(whole[first : first + len(near)][near]))
+                doc = np.repeat(np.arange(rows.num_rows), [len(h) for h in hashes])
+                yield pa.record_batch({"passage": np.concatenate(hashes).view(np.int64), "doc_id": rows.column("doc_id").take(pa.array(doc))})
+
+    wanted = heads.groupBy("doc_id").agg(F.collect_set("head").alias("heads"))
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "heads").mapInArrow(scan, "passage long, doc_id long")
+
+
 def common_runs(a: W.Words, i: int, b: W.Words, j: int, grams: tuple[np.ndarray, np.ndarray], passage: int) -> list[dict]:
     """The longest stretches of text ``i`` whose every window of ``passage`` words is in text ``j``."""
     own = grams[0][a.first[i] : max(a.first[i + 1] - passage + 1, a.first[i])]
@@ -65,19 +90,27 @@ def repeated_passages(documents: DataFrame, passage: int = PASSAGE_WORDS, window
     """``doc_id, other_id, start, stop, other_start``: words of a document that another one has, too.
 
     One row per stretch of at least ``passage`` words and document that it was
-    compared with: the first and the last document whose suffix begins alike.
+    compared with: for each passage, the first and the last document that have it.
     Deleting the rows' words wherever ``other_id < doc_id`` leaves each passage once.
     Words are runs without ASCII white space, A-Z as a-z.  Repeats within one
     document, and rows with a null id, are not looked at; if an id occurs twice,
     each of its texts is compared.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    runs = with_group_facts(
-        suffix_heads(texts, passage, window), ["head"], "doc_id",
-        {"a": F.min("doc_id"), "b": F.max("doc_id")}, {"first": F.min("a"), "last": F.max("b")},
-    )
-    neighbours = runs.where("first != last").select("doc_id", F.explode(F.array("first", "last")).alias("other_id"))
+
+    def outermost(rows: DataFrame, key: str) -> DataFrame:
+        return with_group_facts(
+            rows, [key], "doc_id", {"a": F.min("doc_id"), "b": F.max("doc_id"), "c": F.count(F.lit(1))},
+            {"first": F.min("a"), "last": F.max("b"), "n": F.sum("c")},
+        ).where("first != last")
+
+    runs = stored(outermost(suffix_heads(texts, passage, window), "head"), "runs")
+    # Two documents are each other's partners; among more, those that begin alike need not share a passage.
+    many = outermost(passages_around(texts, runs.where("n > 2").select("head", "doc_id"), passage, window), "passage")
+    ends = runs.where("n = 2").select("doc_id", "first", "last").unionByName(many.select("doc_id", "first", "last")).distinct()
+    neighbours = ends.select("doc_id", F.explode(F.array("first", "last")).alias("other_id"))
     pairs = stored(neighbours.where("doc_id != other_id").distinct(), "neighbours")
+
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("other_start", pa.int32())]))
         for batch in batches:
