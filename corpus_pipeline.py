@@ -17,8 +17,13 @@ from followrank.session import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents in which no language can be told, for want of letters."""
+    """Drops documents in which no language can be told, for want of letters.
+
+    If there is no labelled text to learn from, all documents with letters stay.
+    """
     profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     marked = language.identify(docs.select(F.struct("*").alias("doc"), "text"), profiles)
     return marked.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
 
