@@ -2,8 +2,8 @@
 
 A BPE vocabulary covers words and names with few tokens, but needs about one
 token for every one or two characters of a random key.  Strings with few
-characters per token are therefore reported, unless they are known digests,
-identifiers or made of plain words and numbers.
+characters per token are therefore reported, unless they are digests or plain
+numbers.  Of words and numbers joined to a name or path, only the words count.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ MAX_CHARS_PER_TOKEN = 2.0
 #: Digests of 128 to 512 bits in hexadecimal, and UUIDs.
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                     r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})", re.I)
-#: Parts of names and paths: a word in one case or capitalised, or a number.
-IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[_/=+-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[_/=+-]*|(?:[A-Z]?[a-z]{2,})+[0-9]{0,4}")
+#: Names and paths: words in one case or capitalised, and numbers, joined by separators or capitals.
+IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[_/=+-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[_/=+-]*|(?:[a-z]{2,})?(?:[A-Z][a-z]{2,})*[0-9]{0,4}")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 SPANS = "doc_id long, found array<struct<kind:string,start:int,stop:int>>"
 
@@ -52,11 +53,14 @@ def hard_to_encode(text: str, encoder, limit: float) -> Iterator[tuple[int, int,
     """(start, kind number, stop) of strings with at most ``limit`` characters per token."""
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if s.isalpha() and (s.islower() or s[1:].islower() or s.isupper()):
+        if DIGEST.fullmatch(s) or len(set(s)) < 8:
             continue
-        if DIGEST.fullmatch(s) or IDENTIFIER.fullmatch(s) or len(set(s)) < 8:
-            continue
-        if len(s) <= limit * len(encoder.encode_ordinary(s)):
+        n = len(s)
+        if IDENTIFIER.fullmatch(s):
+            # Separators and capitals would cost tokens in ordinary names, too.
+            parts = WORD.findall(s)
+            n, s = sum(map(len, parts)), " " + " ".join(parts).lower()
+        if n and n <= limit * len(encoder.encode_ordinary(s)):
             yield m.start(), len(SHAPES), m.end()
 
 
