@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -10,10 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.llm import (
-    bpe, language, ngram_join, perspectives, recipes, repeated_passages, secret_scan, toxicity, winnowing, wrappers,
+    bpe, language, ngram_join, perspectives, recipes, repeated_passages, secret_scan, toxicity, url_templates,
+    vector_codes, winnowing, wrappers,
 )
+from followrank.llm.spread import with_group_facts
 from followrank.session import read_table
 
+#: What is known about hosts and paths: the longest entry that fits a URL decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def rank_file(folder: str | None = None) -> str:
     """The rank file in the folder of tokenizers, by default the one that TOKENIZER_DIR names."""
@@ -109,3 +115,19 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words and more that documents share."""
     return repeated_passages.repeated_passages(read_table(spark, tables, "documents"))
+
+
+def vector_code_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector as a code of eight numbers, with its error and that of all vectors with its label."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", "embedding", "label")
+    found, codebooks = vector_codes.compress_vectors(vectors)
+    summed = with_group_facts(found, ["label"], "vec_id", {"part": F.sum("error")}, {"label_error": F.sum("part")})
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return summed.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the URL of every page is allowed, by rule or by the form of its path."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "rejected_share")
