@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followrank.llm.words import slices
@@ -37,9 +37,12 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     Letters count in lower case; everything between two words counts as one blank.
     """
-    total = np.empty(0, np.int64), np.empty(0, np.int64)
-    for at in range(0, len(text), PIECE_CHARS):
-        piece = text[at : at + PIECE_CHARS].lower().encode("utf-32-le", "replace")
+    total, at = (np.empty(0, np.int64), np.empty(0, np.int64)), 0
+    while at < len(text):
+        end = at + PIECE_CHARS
+        if end < len(text):  # cut at a blank, so that no word is torn unless it is longer than a piece
+            end = text.rfind(" ", at, end) + 1 or end
+        piece, at = text[at:end].lower().encode("utf-32-le", "replace"), end
         c = _letters()[np.frombuffer(piece, np.uint32)]
         c = np.concatenate([[32], c, [32]])
         c = c[np.append(True, (c[1:] != 32) | (c[:-1] != 32))]
@@ -128,22 +131,25 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     return Profiles(languages, grams, places, size)
 
 
+def language_of(spark: SparkSession, text: Column | str, profiles: Profiles) -> Column:
+    """``lang_pred, score`` of a text column; only the texts are sent to Python, the other columns stay where they are."""
+    shared = spark.sparkContext.broadcast(profiles)
+
+    def predict(texts: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": texts})
+        found = [shared.value.predict(t) for rows in slices(batch, "text") for t in rows.column("text").to_pylist()]
+        columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+
+    # Marked so that a filter on the result doesn't make Spark predict twice.
+    return F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
+
+
 def identify(documents: DataFrame, profiles: Profiles) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``; null texts and those without letters are ``und`` with score 0.
 
     Only the text is looked at.  Columns of those names are replaced.
     """
-    rest = documents.drop("lang_pred", "score")
-    shared = rest.sparkSession.sparkContext.broadcast(profiles)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, "text"):
-                found = [shared.value.predict(t) for t in rows.column("text").to_pylist()]
-                yield pa.record_batch(
-                    [*rows.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                    [*rows.schema.names, "lang_pred", "score"],
-                )
-
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return rest.mapInArrow(scan, f"{columns}, lang_pred string, score double")
+    rest = documents.drop("lang_pred", "score").columns
+    found = documents.select(*rest, language_of(documents.sparkSession, "text", profiles).alias("lang_pred"))
+    return found.select(*rest, "lang_pred.lang_pred", "lang_pred.score")
