@@ -7,7 +7,7 @@ Repeated rows leave the second stage once; rows without an id pass like others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.llm import bpe, language, ngram_join, recipes, winnowing
@@ -16,44 +16,58 @@ from followrank.llm.stored import stored
 from followrank.session import read_table
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, since an id may be null or stand for several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents in which no language can be told, for want of letters.
+    """Drops documents in which no language can be told, and fills in the language of unlabelled ones.
 
-    If there is no labelled text to learn from, all documents with letters stay.
+    If there is no labelled text to learn from, all documents with letters stay as they are.
     """
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    marked = language.identify(docs.select(F.struct("*").alias("doc"), "text"), profiles)
-    return marked.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
+    found = docs.select("*", language.language_of(spark, "text", profiles).alias("_found"))
+    told = found.where(F.col("_found.lang_pred") != language.UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps one document of each group of exact copies."""
-    kept = recipes.exact_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
-    named = docs.withColumn("_own", F.sha2(recipes.normalised(F.col("text")), 256))
-    same = named["doc_id"].eqNullSafe(kept["_id"]) & (named["_own"] == kept["_sha"])
-    return named.join(kept, same).dropDuplicates(["_id", "_sha"]).select(docs.columns)
+    kept = recipes.exact_copies(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha")).distinct()
+    named = docs.select(F.struct("*").alias("doc"), F.sha2(recipes.normalised(F.col("text")), 256).alias("own"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("sha"))
+    return named.join(kept, same).dropDuplicates(["id", "sha"]).select("doc.*")
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is among ``keys`` (``doc_id``)."""
+    named = docs.select(F.struct("*").alias("doc"), row_key().alias("doc_id"))
+    return named.join(keys, "doc_id", "left_anti").select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    others = ngram_join.near_copies(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near copies."""
+    groups = ngram_join.near_copies(docs.select(row_key().alias("doc_id"), "text"))
+    return without(docs, groups.where("component_id != doc_id").select("doc_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drops documents of which a twentieth or more stands in the benchmark."""
-    hits = winnowing.benchmark_hits(docs, read_table(spark, tables, "benchmark"))
-    dirty = winnowing.contamination(hits).where("contaminated").select("doc_id")
-    return docs.join(dirty, "doc_id", "left_anti").select(docs.columns)
+    hits = winnowing.benchmark_hits(docs.select(row_key().alias("doc_id"), "text"), read_table(spark, tables, "benchmark"))
+    return without(docs, winnowing.contamination(hits).where("contaminated").select("doc_id"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Language and token ids of every document, and the text that the ids decode to."""
     words = vocabulary(spark)
-    found = bpe.decode(bpe.encode_documents(docs, words), words)
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
+    named = docs.select(F.struct("doc_id", "lang").alias("doc_id"), "text")
+    found = bpe.decode(bpe.encode_documents(named, words), words)
+    return found.select(
+        "doc_id.doc_id", "doc_id.lang", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text")
+    )
 
 
 STAGES = [
