@@ -64,7 +64,8 @@ def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Language and token ids of every document, and the text that the ids decode to."""
     words = vocabulary(spark)
     named = docs.select(F.struct("doc_id", "lang").alias("doc_id"), "text")
-    found = bpe.decode(bpe.encode_documents(named, words), words)
+    # Stored in between, so that a task needs one Python process at a time.
+    found = bpe.decode(stored(bpe.encode_documents(named, words), "ids"), words)
     return found.select(
         "doc_id.doc_id", "doc_id.lang", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text")
     )
