@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from followrank.operators import follow_events as fe
 from followrank.operators.graph import add_backlinks, node_degrees
 from followrank.operators.ranking import StopRule, run_ranking
+from followrank.operators.refresh import RankStore
 from followrank.operators.tables import read_version, upsert_follow_state
 from followrank.operators.topk import top_ranks
 from followrank.plans.pipeline import DEFAULT_RULE, edge_lines, follow_graph, rank
 from followrank.session import read_table, work_dir
 from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_list, read_edge_text
+from followrank.streaming.follow_state import FollowStateStore
 
 # The instant of the as-of graph, and the month of the daily top lists (UTC).
 AS_OF = dt.datetime(2026, 3, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -158,3 +160,23 @@ def daily_top_ten(spark: SparkSession, tables_dir: str, first_day: dt.date = FIR
         t = top_ranks(run.ranks(gid), 10).select(F.lit(gid[0]).alias("day"), "position", "node", "rank")
         out = t if out is None else out.unionByName(t)
     return out
+
+
+def incremental_ranks(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+    """The ranks of the current graph, brought up to date after each of several batches of events.
+
+    All ranks are the limit of the ranking's rounds.  The graph before the events is ranked
+    once; each batch, in order of arrival, then moves only the ranks that it has an effect on.
+    """
+    root = work_dir(spark, "incremental-ranks")
+    state, ranks = FollowStateStore(spark, f"{root}/state"), RankStore(spark, f"{root}/ranks")
+    state.initialise(follow_graph(spark, tables_dir))
+    ranks.refresh(0, state.state())
+    events = read_table(spark, tables_dir, "follow_events").withColumn("arrived", F.unix_micros("arrival_time"))
+    cuts = events.approxQuantile("arrived", [i / batches for i in range(1, batches)], 0.01)
+    batch = sum((F.col("arrived") > cut).cast("int") for cut in cuts) + F.lit(0)
+    for epoch in range(batches):
+        state.apply_batch(events.where(batch == epoch).drop("arrived"), epoch)
+        changed = state.changes().where(F.col("epoch") == epoch)
+        ranks.refresh(epoch + 1, state.state(epoch), changed.select("src", "dst"))
+    return ranks.ranks()

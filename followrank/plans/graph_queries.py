@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from followrank.operators import approx, communities
 from followrank.operators import graph as g
+from followrank.operators.cores import find_core_numbers
 from followrank.operators.topk import top_k
 from followrank.plans.pipeline import edge_lines, follow_graph
 from followrank.session import read_table, work_dir
@@ -165,3 +166,8 @@ def strong_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities of accounts that mostly follow each other, with followers from within and beyond."""
     return communities.follow_communities(follow_graph(spark, tables_dir))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each node sits in the densely linked core of the graph."""
+    return find_core_numbers(follow_graph(spark, tables_dir))

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.operators import ranking
-from followrank.operators.graph import add_backlinks, join_on_source, repaired_out_degrees
+from followrank.operators.graph import add_backlinks, in_degrees, join_on_source, repaired_out_degrees
 from followrank.operators.accounts import rank_by_language as _rank_by_language
 from followrank.operators.accounts import spam_rank_share as _spam_rank_share
 from followrank.operators.accounts import with_accounts
 from followrank.operators.reports import comparison_report as _comparison_report
 from followrank.operators.reports import rank_listing as _rank_listing
+from followrank.operators.seeded import rank_from_seeds
 from followrank.operators.stats import exact_quantiles
 from followrank.operators.tables import merge_run_ranks
-from followrank.operators.topk import compare_top_lists, common_nodes as _common, exclusive_both_ways, overlap_sweep, top_ranks as _top
+from followrank.operators.topk import compare_top_lists, common_nodes as _common, exclusive_both_ways, overlap_sweep, top_k, top_ranks as _top
 from followrank.plans.pipeline import follow_graph, rank, rank_both_modes
 from followrank.session import read_table, work_dir
 from followrank.settings import RankSettings
@@ -213,3 +214,9 @@ def monte_carlo_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from followrank.plans.pipeline import ranked_edges
 
     return walk_ranks(ranked_edges(follow_graph(spark, tables_dir), True))
+
+
+def seeded_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks from the viewpoint of each of the ten most followed nodes."""
+    edges = follow_graph(spark, tables_dir)
+    return rank_from_seeds(edges, top_k(in_degrees(edges), "in_degree", 10).select("node"))
