@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 1_024
 
+#: White space from this length on is one pre-token without asking the pattern, whose matching would run out of stack.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -46,14 +50,25 @@ class Vocabulary:
         """Reads a rank file on the driver and sends its content to all tasks."""
         return spark.sparkContext.broadcast(cls(Path(path).read_bytes(), pattern))
 
-    def encoder(self) -> tiktoken.Encoding:
-        """Built once per Python process."""
-        if self.key not in _ENCODERS:
+    def encoder(self, pattern: str | None = None) -> tiktoken.Encoding:
+        """Built once per Python process; another ``pattern`` may take the place of the vocabulary's own."""
+        key = self.key + (pattern or "")
+        if key not in _ENCODERS:
             ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, self.ranks.splitlines()) if t}
-            _ENCODERS[self.key] = tiktoken.Encoding(
-                self.key, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
-            )
-        return _ENCODERS[self.key]
+            _ENCODERS[key] = tiktoken.Encoding(key, pat_str=pattern or self.pattern, mergeable_ranks=ranks, special_tokens={})
+        return _ENCODERS[key]
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text with white space of any length."""
+        parts, at = [], 0
+        for blank in LONG_BLANK.finditer(text):
+            # The last character of white space belongs to what follows.
+            end = blank.end() - (blank.end() < len(text))
+            parts += [self.encoder().encode_to_numpy(text[at : blank.start()], disallowed_special=())]
+            parts += [self.encoder("(?s:.+)").encode_to_numpy(text[blank.start() : end], disallowed_special=())]
+            at = end
+        rest = self.encoder().encode_to_numpy(text[at:], disallowed_special=())
+        return np.concatenate([*parts, rest]) if parts else rest
 
 
 def _kept(frame: DataFrame, *without: str) -> str:
@@ -64,10 +79,9 @@ def encode_pieces(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Puts the column ``ids`` in the place of ``text``, each row encoded by itself; null gives no ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.value.encoder()
         for batch in batches:
             for rows in slices(batch, "text"):
-                found = [encoder.encode_to_numpy(t or "", disallowed_special=()) for t in rows.column("text").to_pylist()]
+                found = [vocabulary.value.encode(t or "") for t in rows.column("text").to_pylist()]
                 first = np.concatenate([[0], np.cumsum([len(x) for x in found])])
                 columns = {n: rows.column(n) for n in rows.schema.names if n != "text"}
                 yield pa.record_batch(columns | {"ids": lists(first, np.concatenate(found).astype(np.int32))})

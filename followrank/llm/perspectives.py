@@ -19,6 +19,11 @@ SYSTEM = "system"
 TURNS_PER_BLOCK = 1_000
 
 
+def unmarked(text: Column) -> Column:
+    """``text`` with a blank in every ``<|``, so that nothing in it can pass for the border of a turn."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def segment(head: Column, text: Column) -> Column:
     return F.concat(F.lit("<|im_start|>"), head, F.lit("\n"), text, F.lit("<|im_end|>\n"))
 
@@ -32,13 +37,15 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role") -> Data
     (both null in the turns of others).  Null texts count as empty and a null speaker as
     "unknown".  Turns with equal numbers, repeated ones too, follow by speaker and
     text; turns without a number come first.  Conversations that only the system
-    speaks in have no participants and give no rows.
+    speaks in have no participants and give no rows.  The markers of turns are broken up where
+    texts or speakers contain them.
     """
     turns = conversations.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
-        F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")).alias("speaker"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        # A name stays on its line.
+        F.coalesce(F.translate(unmarked(F.col(speaker).cast("string")), "\r\n", "  "), F.lit("unknown")).alias("speaker"),
+        F.coalesce(unmarked(F.col("text").cast("string")), F.lit("")).alias("text"),
     )
     voices = F.collect_set(F.when(F.col("speaker") != SYSTEM, F.col("speaker")))
     heard = with_group_facts(

@@ -16,7 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from followrank.llm.spread import PARTS
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-CLASSES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
+#: A quote opens a value only right behind the equals sign, as in browsers.
+CLASSES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements without content, elements whose content is no markup, and elements that run on within a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
@@ -46,6 +47,10 @@ OTHER_NAMES = frozenset("""ad ads advert adverts advertisement advertisements ba
     pagination popup promo promoted promotion related replies reply search share sharing sidebar signup skip social sponsor
     sponsored subscribe toolbar widget contentinfo complementary""".split())
 MAIN_NAMES = frozenset({"articlebody", "main"})
+#: Words of an id that tell about the part of a page; others may name the topic of one page.
+ID_NAMES = OTHER_NAMES | MAIN_NAMES | frozenset("article body content entry page post story text wrapper".split())
+#: Elements inside each other from which on further ones count as part of those around them.
+DEEPEST = 150
 #: Share of an element's text that one child must hold for the search to go down into it.
 MOST = 0.7
 #: Pages from which on a string that never differs counts as part of the template.
@@ -74,8 +79,13 @@ class Node:
 
 def label(tag: str, attributes: str) -> str:
     """The tag with the words of its class, id and role."""
-    found = " ".join(a or b or c for a, b, c in CLASSES.findall(attributes)) if attributes else ""
-    return " ".join([tag, *sorted({w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower() + " " + found.lower()) if w})])
+    found: set[str] = set()
+    for name, *values in CLASSES.findall(attributes) if attributes else ():
+        value = "".join(values)
+        parts = re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower() + " " + value.lower()
+        words = set(re.split(r"[^a-z]+", parts)) - {""}
+        found |= words & ID_NAMES if name.lower() == "id" else words
+    return " ".join([tag, *sorted(found)])
 
 
 def is_other(name: str) -> bool:
@@ -84,9 +94,20 @@ def is_other(name: str) -> bool:
 
 
 def events(page: str) -> Iterator[tuple[str, str]]:
-    """("text", string), ("open", label), ("close", "") and ("break", "") in page order, each element closed."""
-    stack: list[str] = []
+    """("text", string), ("open", label), ("close", "") and ("break", "") in page order, each element closed.
+
+    At most ``DEEPEST`` elements are open at once, and one more that is not part of the article.
+    Of deeper ones only the text and the breaks between blocks are told.
+    """
+    stack: list[tuple[str, str]] = []  # tag, and how it was told: "open", "other" or ""
     at, raw = 0, ""
+
+    def closed(upto: int) -> Iterator[tuple[str, str]]:
+        for tag, told in reversed(stack[upto:]):
+            if told or tag not in INLINE:
+                yield ("close" if told else "break"), ""
+        del stack[upto:]
+
     while at < len(page):
         if raw:
             end = re.compile(rf"</{raw}\b", re.I).search(page, at)
@@ -103,31 +124,31 @@ def events(page: str) -> Iterator[tuple[str, str]]:
             continue
         tag = m[2].lower()
         if m[1]:
-            if tag in stack:
-                where = len(stack) - 1 - stack[::-1].index(tag)
-                if tag in SCOPES or SCOPES.isdisjoint(stack[where + 1 :]):
-                    for _ in stack[where:]:
-                        yield "close", ""
-                    del stack[where:]
+            where = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            if where is not None and (tag in SCOPES or all(t not in SCOPES for t, _ in stack[where + 1 :])):
+                yield from closed(where)
             continue
         if tag in VOID:
             if tag not in INLINE:
                 yield "break", ""
             continue
         for i in range(len(stack) - 1, -1, -1):  # end tags that may be left out
-            if tag in ENDS.get(stack[i], ()):
-                for _ in stack[i:]:
-                    yield "close", ""
-                del stack[i:]
+            if tag in ENDS.get(stack[i][0], ()):
+                yield from closed(i)
                 break
-            if stack[i] in SCOPES or stack[i] in ("ul", "ol", "dl"):
+            if stack[i][0] in SCOPES or stack[i][0] in ("ul", "ol", "dl"):
                 break
-        stack.append(tag)
-        yield "open", label(tag, m[3])
+        name = label(tag, m[3])
+        if len(stack) < DEEPEST:
+            told = "open"
+        else:
+            told = "other" if is_other(name) and all(t != "other" for _, t in stack[DEEPEST:]) else ""
+        stack.append((tag, told))
+        if told or tag not in INLINE:
+            yield ("open", name) if told else ("break", "")
         if tag in RAW and not m[3].endswith("/"):
             raw = tag
-    for _ in stack:
-        yield "close", ""
+    yield from closed(0)
 
 
 def page_wrapper(page: str) -> Node:
@@ -219,8 +240,28 @@ def main_region(wrapper: Node) -> list[str]:
     return path
 
 
-def region_text(page: str, region: list[str]) -> str | None:
-    """The text of the elements at ``region``, without other parts in them; None if the page has no such element."""
+def fixed_strings(wrapper: Node, region: list[str]) -> list[str]:
+    """Strings in the region that all pages have in the same place, such as notices; none while there are few pages."""
+    if wrapper.pages < SURE_PAGES:
+        return []
+    nodes = [wrapper]
+    for name in region:
+        nodes = [c for n in nodes for c in n.children if c.label == name]
+    found = set()
+    while nodes:
+        node = nodes.pop()
+        nodes += node.children
+        if node.text and not node.children and node.pages == wrapper.pages and node.label.split(" ")[0] not in INLINE:
+            found.add(plain(node.text))
+    return sorted(found)
+
+
+def plain(block: str) -> str:
+    return " ".join(html.unescape(block).split())
+
+
+def region_text(page: str, region: list[str], fixed: Collection[str] = ()) -> str | None:
+    """The text of the elements at ``region``, without other parts and ``fixed`` blocks; None if the page has no such element."""
     path: list[str] = []
     blocks, block, found, hidden = [], [], not region, 0
     inside = len(region)
@@ -239,19 +280,20 @@ def region_text(page: str, region: list[str]) -> str | None:
             gone = path.pop()
             hidden -= is_other(gone) and (len(path) >= inside or not region)
     blocks.append("".join(block))
-    return " ".join(" ".join(html.unescape(b) for b in blocks).split()) if found else None
+    texts = [text for text in map(plain, blocks) if text and text not in fixed]
+    return " ".join(texts) if found else None
 
 
-def main_text(page: str | None, region: list[str] | None) -> str:
+def main_text(page: str | None, region: list[str] | None, fixed: Collection[str] | None = None) -> str:
     """The main text by the host's wrapper, or by the page's own if that does not fit it."""
     if not page:
         return ""
-    text = region_text(page, region) if region else None
+    text = region_text(page, region, fixed or ()) if region else None
     return text if text is not None else region_text(page, main_region(page_wrapper(page))) or ""
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, region`` for every host of ``pages`` (``host, html``)."""
+    """``host, region, fixed`` for every host of ``pages`` (``host, html``)."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str | None, Node] = {}
@@ -280,12 +322,14 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
         return pa.table({"host": rows.column("host")[:1], "wrapper": pa.array([json.dumps(merge(rows).dump())])})
 
     def merge_host(rows: pa.Table) -> pa.Table:
-        return pa.table({"host": rows.column("host")[:1], "region": pa.array([main_region(merge(rows))], pa.list_(pa.string()))})
+        wrapper, kind = merge(rows), pa.list_(pa.string())
+        region = main_region(wrapper)
+        return pa.table({"host": rows.column("host")[:1], "region": pa.array([region], kind), "fixed": pa.array([fixed_strings(wrapper, region)], kind)})
 
     learned = pages.mapInArrow(learn, "host string, wrapper string")
     # Wrappers of a host that fills many tasks are aligned in two steps.
     parts = learned.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInArrow(merge_part, "host string, wrapper string")
-    return parts.groupBy("host").applyInArrow(merge_host, "host string, region array<string>")
+    return parts.groupBy("host").applyInArrow(merge_host, "host string, region array<string>, fixed array<string>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -305,10 +349,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                texts = [main_text(p, r) for p, r in zip(rows.column("html").to_pylist(), rows.column("region").to_pylist())]
+                texts = [main_text(*x) for x in zip(*(rows.column(c).to_pylist() for c in ("html", "region", "fixed")))]
                 yield pa.record_batch({"page_id": rows.column("page_id"), "url": rows.column("url"), "text": pa.array(texts, pa.string()), "region": rows.column("region")})
 
     # A host's pages are dealt into parts, so that a large one does not fill a single task.
-    return hosted.join(regions, ["host", "part"], "left").select("page_id", "url", "html", "region").mapInArrow(
+    return hosted.join(regions, ["host", "part"], "left").select("page_id", "url", "html", "region", "fixed").mapInArrow(
         read, "page_id long, url string, text string, region array<string>"
     )
