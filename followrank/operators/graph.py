@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from followrank.operators.skew import hot_keys, split_semi_join, threshold_column
+from followrank.session import checkpointed
 from followrank.settings import SkewPolicy
 
 Keys = Sequence[str]
@@ -101,7 +101,7 @@ def stored_degrees(edges: DataFrame, keys: Keys = (), policy: SkewPolicy = SkewP
     The degree table is node-sized; storing it keeps a plan that uses it for
     sinks, hot keys and out-degrees from aggregating the edges once per use.
     """
-    deg = node_degrees(edges, keys).checkpoint(eager=True)
+    deg = checkpointed(node_degrees(edges, keys))
     n_edges = int(deg.agg(F.sum("out_degree")).first()[0] or 0)
     return deg, policy.threshold(n_edges)
 
@@ -268,9 +268,9 @@ def clustering_coefficients(edges: DataFrame, policy: SkewPolicy = SkewPolicy())
     has, which bounds the pairs of links that have to be closed by a third.
     """
     ends = [F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")]
-    links = edges.where("src != dst").select(*ends).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    links = checkpointed(edges.where("src != dst").select(*ends).distinct())
     near = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n"))
-    near = near.persist(StorageLevel.MEMORY_AND_DISK)
+    near = checkpointed(near)
     hot = hot_keys(near, ["node"], "n", policy.threshold(links.count()))
     known = links
     for end in ("a", "b"):
@@ -291,7 +291,7 @@ def clustering_coefficients(edges: DataFrame, policy: SkewPolicy = SkewPolicy())
 def busy_nodes(edges: DataFrame, policy: SkewPolicy) -> DataFrame | None:
     """Nodes with too many edges in either direction for one task; None if there are none."""
     degrees = node_degrees(edges).select("node", F.greatest("in_degree", "out_degree").alias("n"))
-    busy = hot_keys(degrees, ["node"], "n", policy.threshold(edges.count())).checkpoint()
+    busy = checkpointed(hot_keys(degrees, ["node"], "n", policy.threshold(edges.count())))
     return None if busy.isEmpty() else busy
 
 
@@ -312,7 +312,7 @@ def recommend_follows(
     account that it follows.  Where these are many, its followers are dealt into
     shares, each with its own copy of the followed accounts.
     """
-    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = checkpointed(edges.select("src", "dst"))
     busy = busy_nodes(edges, policy)
     needed = F.least(F.ceil(F.col("in_degree") * F.col("out_degree") / F.lit(paths_per_share)), "in_degree").cast("int")
     shares = node_degrees(edges).where("in_degree > 0 and out_degree > 0").select("node", needed.alias("shares"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from followrank.operators.follow_events import last_pair_events
 from followrank.operators.graph import node_degrees, reciprocity_by_node
 from followrank.operators.skew import hot_keys, split_semi_join
+from followrank.session import checkpointed
 from followrank.settings import SkewPolicy
 
 
@@ -102,7 +103,7 @@ def spam_account_scores(accounts: DataFrame, edges: DataFrame, train_filter: Col
     ``train_filter`` selects the labelled accounts to learn from (all by default),
     so a held-out set can judge the scores.
     """
-    features = account_features(accounts, edges).cache()
+    features = checkpointed(account_features(accounts, edges))
     model = train_spam_model(features, train_filter if train_filter is not None else F.lit(True))
     return model.score(features)
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from followrank.operators.ranking import RankRun, StopRule
 from followrank.operators.reports import comparison_report, rank_listing, write_lines
 from followrank.operators.topk import compare_top_lists, top_ranks
 from followrank.plans.pipeline import edge_lines, rank, rank_both_modes, rank_modes
-from followrank.session import read_table, work_dir
+from followrank.session import checkpointed, read_table, work_dir
 from followrank.settings import RankSettings, SkewPolicy
 from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_list
 from followrank.sources.job_requests import parse_job_args, validate_job_requests
@@ -51,7 +50,7 @@ def _last_delta(run: RankRun) -> float | None:
 
 def strict_rank_job(lines: DataFrame, settings: RankSettings, debug: bool = False, k: int = 10) -> RankJobResult:
     """Strict read, optional sink repair, ranking, top ``k``; fails on a malformed line."""
-    edges = read_edge_list(lines).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    edges = checkpointed(read_edge_list(lines).distinct())
     counts = _counts(edges, settings.backlinks)
     run = rank(edges, settings, need_stats=True)
     result = RankJobResult(
@@ -61,7 +60,6 @@ def strict_rank_job(lines: DataFrame, settings: RankSettings, debug: bool = Fals
         last_delta=_last_delta(run),
         trace=run.trace() if debug else None,
     )
-    edges.unpersist()
     return result
 
 
@@ -97,17 +95,16 @@ class ComparisonResult:
 
 def backlink_comparison(lines: DataFrame, out_dir: str, k: int = 10) -> ComparisonResult:
     """Reads the text once (strictly), ranks both modes, compares, writes both reports."""
-    edges = read_edge_list(lines).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    edges = checkpointed(read_edge_list(lines).distinct())
     run = rank_both_modes(edges)
-    top_with = top_ranks(run.ranks((True,)), k).cache()
-    top_without = top_ranks(run.ranks((False,)), k).cache()
-    comparison = compare_top_lists(top_with, top_without).cache()
-    report = comparison_report(comparison).cache()
-    listing = rank_listing(top_with).cache()
+    top_with = checkpointed(top_ranks(run.ranks((True,)), k))
+    top_without = checkpointed(top_ranks(run.ranks((False,)), k))
+    comparison = checkpointed(compare_top_lists(top_with, top_without))
+    report = checkpointed(comparison_report(comparison))
+    listing = checkpointed(rank_listing(top_with))
     report_path, listing_path = f"{out_dir}/comparison-report", f"{out_dir}/rank-listing"
     write_lines(report, report_path)
     write_lines(listing, listing_path)
-    edges.unpersist()
     return ComparisonResult(comparison, report, listing, report_path, listing_path)
 
 

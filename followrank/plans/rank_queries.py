@@ -22,7 +22,7 @@ from followrank.operators.stats import exact_quantiles
 from followrank.operators.tables import merge_run_ranks
 from followrank.operators.topk import compare_top_lists, common_nodes as _common, exclusive_both_ways, overlap_sweep, top_k, top_ranks as _top
 from followrank.plans.pipeline import follow_graph, rank, rank_both_modes
-from followrank.session import read_table, work_dir
+from followrank.session import checkpointed, read_table, work_dir
 from followrank.settings import RankSettings
 
 MODES = ((True, "with_backlinks"), (False, "without_backlinks"))
@@ -124,7 +124,7 @@ def comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three-line comparison report (also written as one text file)."""
     from followrank.operators.reports import write_lines
 
-    lines = _comparison_report(compare_backlink_modes(spark, tables_dir)).cache()
+    lines = checkpointed(_comparison_report(compare_backlink_modes(spark, tables_dir)))
     write_lines(lines, work_dir(spark, "comparison-report"))
     return lines
 
@@ -133,7 +133,7 @@ def rank_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(node, rank)`` lines of the default top ten (also written as one text file)."""
     from followrank.operators.reports import write_lines
 
-    lines = _rank_listing(top_ranks(spark, tables_dir)).cache()
+    lines = checkpointed(_rank_listing(top_ranks(spark, tables_dir)))
     write_lines(lines, work_dir(spark, "rank-listing"))
     return lines
 

@@ -32,6 +32,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame``, computed now and kept in the checkpoint folder, which cuts its lineage and leaves no cache behind."""
+    checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables a job writes."""
     base = checkpoint_dir(spark).rstrip("/")
