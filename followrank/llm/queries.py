@@ -113,7 +113,7 @@ def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """Passages of 50 words and more that documents share."""
+    """Passages of 50 words and more that stand in more than one place, within a document or across documents."""
     return repeated_passages.repeated_passages(read_table(spark, tables, "documents"))
 
 
