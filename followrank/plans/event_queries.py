@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followrank.operators import follow_events as fe
+from followrank.operators.edge_diff import apply_edge_changes, differing_buckets, edge_table_diff as diff_edge_tables
 from followrank.operators.graph import add_backlinks, node_degrees
+from followrank.operators.influence import account_influence, graphs_at_midnight, mark_spam, ranks_at_events, spam_follower_counts
 from followrank.operators.ranking import StopRule, run_ranking
 from followrank.operators.refresh import RankStore
 from followrank.operators.tables import read_version, upsert_follow_state
 from followrank.operators.topk import top_ranks
 from followrank.plans.pipeline import DEFAULT_RULE, edge_lines, follow_graph, rank
-from followrank.session import read_table, work_dir
+from followrank.session import checkpointed, read_table, work_dir
 from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_list, read_edge_text
 from followrank.streaming.follow_state import FollowStateStore
 
@@ -180,3 +182,66 @@ def incremental_ranks(spark: SparkSession, tables_dir: str, batches: int = 3) ->
         changed = state.changes().where(F.col("epoch") == epoch)
         ranks.refresh(epoch + 1, state.state(epoch), changed.select("src", "dst"))
     return ranks.ranks()
+
+
+def rank_at_follow_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every follow event with the ranks that both accounts had at the start of its day."""
+    clean = checkpointed(fe.clean_follow_events(follow_events(spark, tables_dir)))
+    return ranks_before_events(follow_graph(spark, tables_dir), clean)
+
+
+def ranks_before_events(edges: DataFrame, clean: DataFrame) -> DataFrame:
+    """Ranks the graph at the start of each day with events, in one loop, and gives every event the ranks of its day."""
+    days = sorted(r.day for r in clean.select(fe.utc_date(F.col("event_time")).alias("day")).distinct().collect())
+    if not days:
+        return ranks_at_events(clean, clean.sparkSession.createDataFrame([], "day date, node long, rank double"))
+    graphs = add_backlinks(graphs_at_midnight(edges, clean, days), keys=("day",))
+    run = run_ranking(graphs, DEFAULT_RULE, keys=("day",), graphs=[(day,) for day in days])
+    run.release()
+    return ranks_at_events(clean, run.all_ranks())
+
+
+def edge_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edges that all follow events together added to the graph or removed from it."""
+    root = work_dir(spark, "edge-diff")
+    follow_graph(spark, tables_dir).write.parquet(f"{root}/old")
+    old = spark.read.parquet(f"{root}/old")
+    fe.apply_follow_events(old, fe.clean_follow_events(follow_events(spark, tables_dir))).write.parquet(f"{root}/new")
+    return write_edge_changes(old, spark.read.parquet(f"{root}/new"), f"{root}/changes")
+
+
+def write_edge_changes(old: DataFrame, new: DataFrame, folder: str) -> DataFrame:
+    """Writes what differs between two edge tables; fails if the changes don't turn ``old`` into ``new``."""
+    diff_edge_tables(old, new).write.mode("overwrite").parquet(folder)
+    changes = old.sparkSession.read.parquet(folder)
+    if not differing_buckets(apply_edge_changes(old, changes), new).isEmpty():
+        raise RuntimeError(f"the changes in {folder} do not lead from one edge table to the other")
+    return changes
+
+
+def spam_removal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranks of every node with and without the accounts labelled spam, and how many of these follow it."""
+    root, lines = work_dir(spark, "spam-removal"), edge_lines(spark, tables_dir)
+    quarantine_edge_lines(lines).write.mode("overwrite").parquet(f"{root}/malformed-lines")
+    spam_removal(distinct_valid_edges(lines), read_table(spark, tables_dir, "accounts")).write.mode("overwrite").parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
+def spam_removal(edges: DataFrame, accounts: DataFrame, rounds: int = 25) -> DataFrame:
+    """``node, is_spam, spam_followers, rank_with, rank_without``; both graphs are ranked for equally many rounds."""
+    marked = checkpointed(mark_spam(edges, accounts))
+    change = influence_change(marked.select("src", "dst"), marked.where("not src_spam and not dst_spam").select("src", "dst"), rounds)
+    ranks = change.select("node", F.col("rank_before").alias("rank_with"), F.col("rank_after").alias("rank_without"))
+    return spam_follower_counts(marked).join(ranks, "node", "left")
+
+
+def account_influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account and node with its profile, follower figures and rank, as written for other teams."""
+    root = work_dir(spark, "account-influence")
+    lines, events = edge_lines(spark, tables_dir), follow_events(spark, tables_dir)
+    quarantine_edge_lines(lines).write.mode("overwrite").parquet(f"{root}/malformed-lines")
+    write_follow_events(events, f"{root}/events")
+    edges = checkpointed(fe.apply_follow_events(distinct_valid_edges(lines), spark.read.parquet(f"{root}/events/clean")))
+    accounts = read_table(spark, tables_dir, "accounts")
+    account_influence(edges, rank(edges).ranks(), accounts).write.mode("overwrite").parquet(f"{root}/accounts")
+    return spark.read.parquet(f"{root}/accounts")

@@ -148,8 +148,8 @@ def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class ServedRequests:
     """``ledger``: one row per request; ``tops``: ``request_id, position, node, rank``;
-    ``rejected``: the raw requests with the reason; ``traces``: ``backlinks, iteration, node, rank``
-    for all rounds that a debug request asked for.
+    ``rejected``: the raw requests with the reason; ``traces``: ``request_id, iteration, node, rank``,
+    the ranks going into every round of each debug request.
     """
 
     ledger: DataFrame
@@ -159,10 +159,17 @@ class ServedRequests:
 
     def write(self, root: str) -> None:
         """Writes the four tables under ``root``; a rerun replaces them."""
-        for name in ("tops", "rejected", "traces", "ledger"):
+        # A folder per request, so that reading one trace reads no other.
+        self.traces.hint("rebalance", "request_id").write.mode("overwrite").partitionBy("request_id").parquet(f"{root}/traces")
+        for name in ("tops", "rejected", "ledger"):
             getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
 
 
+TRACE_SCHEMA = "request_id long, iteration int, node long, rank double"
+#: Parts into which the nodes of a round are dealt when requests fetch their traces.
+TRACE_PARTS = 256
+
+
 SETTINGS = ("threshold", "max_iter", "backlinks")
 
 
@@ -170,9 +177,8 @@ def serve_job_requests(requests: DataFrame, edges: DataFrame, policy: SkewPolicy
     """Ranks the graph once per backlink setting, with the stop rule of every request.
 
     Only the distinct settings go to the driver, which needs them to end the loop;
-    requests find their results by a join on their settings.  Debug requests with
-    one backlink setting share its rounds, so the trace holds each round once: the
-    trace of a request is the first ``rounds`` rounds of its setting.
+    requests find their results by a join on their settings.  Requests with one
+    backlink setting share its rounds; each debug request gets those up to its own end.
     """
     spark = requests.sparkSession
     checked = validate_job_requests(requests)
@@ -212,12 +218,15 @@ def serve_job_requests(requests: DataFrame, edges: DataFrame, policy: SkewPolicy
         F.when(F.col("valid"), F.col("n_ranked")).alias("n_ranked"),
         F.when(F.col("valid"), F.when(F.col("debug"), F.col("n_trace_rows")).otherwise(0)).alias("n_trace_rows"),
     )
-    served = checked.where("valid").join(found, list(SETTINGS)).select("request_id", "backlinks", "rounds")
+    served = checked.where("valid").join(found, list(SETTINGS)).select("request_id", "backlinks", "rounds", "debug")
+    asked = served.where("debug and rounds > 0").select("request_id", "backlinks", F.explode(F.expr("sequence(0, rounds - 1)")).alias("iteration"))
+    parts = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TRACE_PARTS - 1))))
+    dealt = traces.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(TRACE_PARTS)).cast("int"))
     return ServedRequests(
         ledger=ledger,
         tops=served.join(tops, ["backlinks", "rounds"]).select("request_id", "position", "node", "rank"),
         rejected=requests.join(checked.where(~F.col("valid")).select("request_id", "reason"), "request_id"),
-        traces=traces,
+        traces=parts.join(dealt, ["backlinks", "iteration", "part"]).select("request_id", "iteration", "node", "rank"),
     )
 
 
@@ -235,3 +244,9 @@ def run_job_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_request_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of every submitted request; top lists, traces and rejections are stored beside it."""
     return spark.read.parquet(f"{_served(spark, tables_dir)}/ledger")
+
+
+def request_rank_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranks going into every round of each valid debug request."""
+    traces = spark.read.schema(TRACE_SCHEMA).parquet(f"{_served(spark, tables_dir)}/traces")
+    return traces.select("request_id", "iteration", "node", "rank")

@@ -14,6 +14,7 @@ from followrank.session import read_table, work_dir
 from followrank.streaming.activity import HourlyActivityStore, run_activity_stream, run_windowed_activity, windowed_activity
 from followrank.streaming.edge_ingest import EdgeIngestStore, run_line_ingest
 from followrank.streaming.follow_state import FollowStateStore, follow_event_stream, run_follow_stream
+from followrank.streaming.returned_follows import returned_follows, run_returned_follows
 
 # A stream takes a table that is a single file only through a pattern; these match no other name.
 EVENT_TABLE = "{follow_events}.parquet"
@@ -66,6 +67,15 @@ def stream_hourly_follow_activity(spark: SparkSession, tables_dir: str) -> DataF
     return windowed_activity(spark, f"{root}/hours")
 
 
+def stream_returned_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every new follow, when it was returned and when it was withdrawn within three days."""
+    root = work_dir(spark, "returned-follows")
+    schema = read_table(spark, tables_dir, "follow_events").schema
+    events = follow_event_stream(spark, f"{tables_dir.rstrip('/')}/{EVENT_TABLE}", schema)
+    run_returned_follows(events, f"{root}/answers", f"{root}/checkpoint").awaitTermination()
+    return returned_follows(spark, f"{root}/answers")
+
+
 def compact_follow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The base table after the event log is folded into it: each pair's state and last event."""
     store = _stream(spark, tables_dir, "compact")

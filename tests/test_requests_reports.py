@@ -4,7 +4,7 @@ from conftest import edges_df, lines_df
 
 from followrank.operators.reports import comparison_report, rank_listing
 from followrank.operators.topk import compare_top_lists, overlap_sweep, top_ranks
-from followrank.plans.jobs import local_rank_job_with_args, serve_job_requests
+from followrank.plans.jobs import TRACE_SCHEMA, local_rank_job_with_args, serve_job_requests
 from followrank.plans.pipeline import rank
 from followrank.settings import RankSettings
 from followrank.sources.job_requests import parse_job_args, validate_job_requests
@@ -48,22 +48,27 @@ def test_validate_requests(spark):
     assert parse_job_args(["0.5", "3", "x"]) == (0.5, 3, True)
 
 
-def test_requests_share_rounds_and_match_single_runs(spark):
+def test_requests_share_rounds_and_match_single_runs(spark, tmp_path):
     e = edges_df(spark, F1)
-    rows = [(1, True, ["0.01"]), (2, True, ["0.01"]), (3, False, ["0", "4"]), (4, True, ["x"]), (5, True, ["0", "3", "d"])]
+    rows = [(1, True, ["0.01"]), (2, True, ["0.01"]), (3, False, ["0", "4"]), (4, True, ["x"]), (5, True, ["0", "3", "d"]),
+            (6, True, ["0", "3", "debug"]), (7, True, ["0", "0", "d"])]
     result = serve_job_requests(requests_df(spark, rows), e)
     tops = {}
     for r in result.tops.collect():
         tops.setdefault(r.request_id, []).append((r.position, r.node, round(r.rank, 9)))
-    assert set(tops) == {1, 2, 3, 5}
+    assert set(tops) == {1, 2, 3, 5, 6, 7}
     assert sorted(tops[1]) == sorted(tops[2])
     single = top_ranks(rank(e, RankSettings(tol=0.0, max_iter=4, backlinks=False)).ranks(), 10).collect()
     assert sorted(tops[3]) == [(r.position, r.node, round(r.rank, 9)) for r in single]
     assert [r.request_id for r in result.rejected.collect()] == [4]
-    assert {(r.backlinks, r.iteration) for r in result.traces.collect()} == {(True, i) for i in range(3)}
     run = rank(e, RankSettings(tol=0.0, max_iter=3), need_stats=True)
+    result.write(str(tmp_path))
+    result.write(str(tmp_path))  # a rerun doubles nothing
+    traces = [tuple(r) for r in spark.read.schema(TRACE_SCHEMA).parquet(f"{tmp_path}/traces").select("request_id", "iteration", "node", "rank").collect()]
+    trace = [tuple(r) for r in run.trace().collect()]
+    assert sorted(traces) == sorted((i, *r) for i in (5, 6) for r in trace)
     ledger = {r.request_id: tuple(r)[1:] for r in result.ledger.collect()}
-    assert set(ledger) == {1, 2, 3, 4, 5} and ledger[1] == ledger[2]
+    assert set(ledger) == set(range(1, 8)) and ledger[1] == ledger[2]
     assert ledger[4] == ("rejected", "threshold", None, None, None)
     assert ledger[5] == ("served", None, 3, run.ranks().count(), run.trace().count())
     assert ledger[3][1:3] == (None, 4) and ledger[3][4] == 0
