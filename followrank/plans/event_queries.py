@@ -198,7 +198,8 @@ def ranks_before_events(edges: DataFrame, clean: DataFrame) -> DataFrame:
     graphs = add_backlinks(graphs_at_midnight(edges, clean, days), keys=("day",))
     run = run_ranking(graphs, DEFAULT_RULE, keys=("day",), graphs=[(day,) for day in days])
     run.release()
-    return ranks_at_events(clean, run.all_ranks())
+    # Computed once, since the events are joined with the ranks of both their ends.
+    return ranks_at_events(clean, checkpointed(run.all_ranks()))
 
 
 def edge_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
