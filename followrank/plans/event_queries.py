@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followrank.operators import follow_events as fe
+from followrank.operators import cascades, follow_events as fe
 from followrank.operators.edge_diff import apply_edge_changes, differing_buckets, edge_table_diff as diff_edge_tables
 from followrank.operators.graph import add_backlinks, node_degrees
 from followrank.operators.influence import account_influence, graphs_at_midnight, mark_spam, ranks_at_events, spam_follower_counts
@@ -246,3 +246,9 @@ def account_influence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = read_table(spark, tables_dir, "accounts")
     account_influence(edges, rank(edges).ranks(), accounts).write.mode("overwrite").parquet(f"{root}/accounts")
     return spark.read.parquet(f"{root}/accounts")
+
+
+def follow_cascades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every follow, whose follows of the same account it continues, and through how many hands it came."""
+    clean = fe.clean_follow_events(follow_events(spark, tables_dir))
+    return cascades.follow_cascades(follow_graph(spark, tables_dir), clean)
