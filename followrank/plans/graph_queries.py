@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followrank.operators import approx, communities
+from followrank.operators import approx, communities, reach
 from followrank.operators import graph as g
 from followrank.operators.cores import find_core_numbers
 from followrank.operators.topk import top_k
@@ -171,3 +171,8 @@ def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How deep each node sits in the densely linked core of the graph."""
     return find_core_numbers(follow_graph(spark, tables_dir))
+
+
+def reach_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates how many accounts a post of each account can reach after one step, two steps and so on."""
+    return reach.reach_by_distance(follow_graph(spark, tables_dir))
