@@ -6,7 +6,7 @@ from conftest import edges_df
 
 from followrank.operators.edge_diff import edge_table_diff
 from followrank.operators.follow_events import apply_follow_events
-from followrank.operators.influence import account_influence
+from followrank.operators.influence import account_influence, graphs_at_midnight
 from followrank.plans.event_queries import ranks_before_events, spam_removal, write_edge_changes
 from followrank.plans.pipeline import rank
 from followrank.settings import RankSettings
@@ -73,3 +73,13 @@ def test_account_influence(spark):
     for node in {n for e in edges for n in e}:
         followers, follows = {a for a, b in edges if b == node}, {b for a, b in edges if a == node}
         assert found[node][3:6] == (len(followers), len(follows), len(followers & follows - {node}))
+
+
+def test_days_share_their_edges(spark):
+    # Made up for the test: 1 -> 3 ends on the second day and begins again on the fourth.
+    at = lambda day: dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)
+    events = [(1, 1, 3, "unfollow", at(2), at(2)), (2, 1, 3, "follow", at(4), at(4))]
+    clean = spark.createDataFrame(events, "event_id long, follower_id long, followee_id long, action string, event_time timestamp, arrival_time timestamp")
+    edges = edges_df(spark, [(1, 2), (1, 3), (2, 1)])
+    rows = graphs_at_midnight(edges, clean, [dt.date(2026, 3, day) for day in range(2, 7)]).collect()
+    assert sorted((r.src, r.dst, r.graphs) for r in rows) == [(1, 2, 0b11111), (1, 3, 0b00001), (1, 3, 0b11000), (2, 1, 0b11111)]
