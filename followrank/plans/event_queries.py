@@ -17,7 +17,7 @@ from followrank.operators.refresh import RankStore
 from followrank.operators.tables import read_version, upsert_follow_state
 from followrank.operators.topk import top_ranks
 from followrank.plans.pipeline import DEFAULT_RULE, edge_lines, follow_graph, rank, rank_graphs
-from followrank.session import checkpointed, read_table, work_dir
+from followrank.session import checkpointed, read_table, stored, work_dir
 from followrank.sources.edge_text import distinct_valid_edges, quarantine_edge_lines, read_edge_list, read_edge_text
 from followrank.streaming.follow_state import FollowStateStore
 
@@ -236,7 +236,7 @@ def spam_removal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spam_removal(edges: DataFrame, accounts: DataFrame, rounds: int = 25) -> DataFrame:
     """``node, is_spam, spam_followers, rank_with, rank_without``; both graphs are ranked for equally many rounds."""
-    marked = checkpointed(mark_spam(edges, accounts))
+    marked = stored(mark_spam(stored(edges), accounts))
     without = F.when(F.col("src_spam") | F.col("dst_spam"), 1).otherwise(3).cast("long")
     change = influence_in_both(marked.select("src", "dst", without.alias("graphs")), rounds)
     ranks = change.select("node", F.col("rank_before").alias("rank_with"), F.col("rank_after").alias("rank_without"))

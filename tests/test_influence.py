@@ -83,3 +83,17 @@ def test_days_share_their_edges(spark):
     edges = edges_df(spark, [(1, 2), (1, 3), (2, 1)])
     rows = graphs_at_midnight(edges, clean, [dt.date(2026, 3, day) for day in range(2, 7)]).collect()
     assert sorted((r.src, r.dst, r.graphs) for r in rows) == [(1, 2, 0b11111), (1, 3, 0b00001), (1, 3, 0b11000), (2, 1, 0b11111)]
+
+
+def test_spam_report_computes_the_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(edge):
+        computed.add(1)
+        return edge
+
+    rows = spark.sparkContext.parallelize([(1, 2), (2, 3), (3, 1)], 2).map(counted)
+    accounts = spark.createDataFrame([(3, True)], "account_id long, spam_label boolean")
+    found = spam_removal(spark.createDataFrame(rows, "src long, dst long"), accounts, 1).collect()
+    assert {r.node: r.spam_followers for r in found} == {1: 1, 2: 0, 3: 0}
+    assert computed.value == 3
