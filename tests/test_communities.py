@@ -54,3 +54,10 @@ def test_recommendations_count_every_path_however_followers_are_dealt(spark):
         got = recommend_follows(edges_df(spark, edges), policy=policy, paths_per_share=paths).collect()
         assert sorted(tuple(r) for r in got) == expected
     assert [tuple(r) for r in recommend_follows(edges_df(spark, edges), k=1).where("node = 1").collect()] == [(1, 1, 4, 2)]
+
+
+def test_recommendations_move_lists_between_tasks_not_paths(spark):
+    found = recommend_follows(edges_df(spark, [(1, 2), (2, 3), (4, 2), (2, 5)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Paths of two edges are written out, counted and ordered after the last exchange.
+    assert plan.split("Exchange")[0].count("Generate explode") == 2
