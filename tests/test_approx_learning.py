@@ -4,7 +4,7 @@ from conftest import edges_df, lines_df
 from pyspark.sql import functions as F
 
 from followrank.operators import approx, graph
-from followrank.operators.walks import monte_carlo_ranks
+from followrank.operators.walks import monte_carlo_ranks, one_step
 from followrank.plans.pipeline import follow_graph, rank, ranked_edges
 from followrank.settings import RankSettings, SkewPolicy
 from followrank.sources.edge_text import valid_edge_rows
@@ -46,6 +46,30 @@ def test_walk_estimates_track_the_fixed_point(spark):
         assert abs(est[node] - r) < 0.1 * r, (node, est[node], r)
 
 
+def test_walks_from_nodes_with_many_edges_or_many_walks(spark):
+    e = edges_df(spark, [(i, 0) for i in range(1, 301)] + [(i, i % 300 + 1) for i in range(1, 301)] + [(7, 500), (500, 7)])
+    graph = ranked_edges(e)
+    exact = {r.node: r.rank for r in rank(e, RankSettings(tol=0.0, max_iter=60)).ranks().collect()}
+    est = {r.node: r.rank for r in monte_carlo_ranks(graph, walks_per_node=200, policy=SkewPolicy(max_keys=50, min_rows=20)).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[node] - r) < 0.1 * r for node, r in exact.items())
+
+
+def test_walks_move_only_themselves(spark):
+    """The out-edges stay where they are: a step exchanges the walks, never the lists of edges."""
+    lists = spark.createDataFrame([(1, 0, [2, 3]), (2, 0, [1]), (3, 0, [1])], "node long, part int, followed array<long>")
+    lists = lists.repartition(4, "node", "part").persist()
+    assert lists.count() == 3
+    state = spark.createDataFrame([(1, 4, 0, 0), (2, 4, 0, 0), (3, 4, 0, 0)], "node long, walks long, visits long, step int")
+    shares = spark.createDataFrame([], "node long, shares array<struct<part:int,low:double,high:double>>")
+    moved = one_step(state, lists, shares, 0.0, 17)
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    join = plan[plan.index("ShuffledHashJoin") : plan.index("InMemoryTableScan")]
+    assert join.count("Exchange hashpartitioning") == 1
+    assert {r.node: (r.walks, r.visits) for r in moved.collect()} == {1: (8, 4), 2: (2, 4), 3: (2, 4)}
+    lists.unpersist()
+
+
 def test_spam_scores_rank_spam_above_clean(spark, data_dir):
     from followrank.plans.learning_queries import spam_account_scores
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
